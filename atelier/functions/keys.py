@@ -36,3 +36,12 @@ def null_parts(cols: list[str]) -> Column:
     An empty string when none is NULL.
     """
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+
+
+def normalized_email(email) -> Column:
+    """An email without leading or trailing white space, lower-cased.
+
+    White space is Unicode white space, not only ASCII blanks.
+    """
+    stripped = F.regexp_replace(_col(email), r"(?U)^\s+|\s+$", "")
+    return F.lower(stripped)

@@ -21,17 +21,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier import schemas
+from atelier.functions import completion_days, report_period
+from atelier.operators import sketches
 from atelier.operators.constraints import counts_frame
+from atelier.operators.merge import merge_dimension
 from atelier.plans import analytics, quality
+from atelier.plans import forecast as forecast_plan
 from atelier.plans import load as load_plan
+from atelier.plans import model as model_plan
 from atelier.plans import refresh as refresh_plan
 from atelier.plans import report as report_plan
 from atelier.plans.star import order_lines as star_order_lines
 from atelier.plans.star import sale_lines
 from atelier.session import scratch_path
 from atelier.sources import staging
-from atelier.sources.tables import read_sources, read_warehouse
+from atelier.sources.tables import VersionedTable, read_sources, read_warehouse
 from atelier.sources.validation import validate_sources as validate_plan
+from atelier.streaming import jobs as stream_jobs
 
 LOAD_TIME = "2025-02-01 02:00:00"
 NEXT_LOAD_TIME = "2025-02-02 02:00:00"
@@ -270,8 +276,6 @@ def _staged(spark, data_dir):
 
 def stage_sources(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stage the batch into distinct 19-column order rows, kept as a table."""
-    from atelier.sources.tables import VersionedTable
-
     table = VersionedTable(spark, f"{_out(spark, out_dir, 'staged')}/staged", schemas.WIDE)
     table.write(_staged(spark, data_dir))
     return table.read()
@@ -324,9 +328,6 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upsert_dimension(spark, data_dir, dim, run_ts, out_dir):
-    from atelier.operators.merge import merge_dimension
-    from atelier.sources.tables import VersionedTable
-
     wh = read_warehouse(spark, data_dir)
     clean = staging.loadable(_staged(spark, data_dir))
     result = merge_dimension(
@@ -416,3 +417,76 @@ def repeat_refresh(
     wh = read_warehouse(spark, data_dir)
     refresh_plan.build_report_full(spark, wh, state, _ts(now))
     return refresh_plan.refresh_report(spark, wh, state, _ts(again)).report
+
+
+# ------------------------------------------------------------ estimation --
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and an HLL estimate of distinct customers per creation month."""
+    f = read_warehouse(spark, data_dir).f_order
+    return f.groupBy(report_period("order_created_date").alias("report_period")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        sketches.distinct_estimate("customer_id").alias("customers_estimate"),
+    )
+
+
+def approx_median_completion_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creation month, completed orders and an approximate median of days."""
+    f = read_warehouse(spark, data_dir).f_order
+    days = completion_days("order_completion_date", "order_created_date")
+    return (
+        f.select(report_period("order_created_date").alias("report_period"), days.alias("days"))
+        .where(F.col("days").isNotNull())
+        .groupBy("report_period")
+        .agg(
+            F.count(F.lit(1)).alias("completed"),
+            sketches.median_estimate("days").cast("int").alias("median_estimate"),
+        )
+    )
+
+
+def approx_top_craftsmen(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
+    """Craftsmen holding at least ``min_share`` of all orders, estimated counts."""
+    f = read_warehouse(spark, data_dir).f_order
+    return sketches.heavy_hitters(f, "craftsman_id", min_share).select(
+        "craftsman_id", F.col("estimate").alias("orders_estimate")
+    )
+
+
+def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer rows grouped into people by email spelling and name+birthday."""
+    return quality.customer_identity_clusters(read_warehouse(spark, data_dir).d_customer)
+
+
+def completion_days_model(spark: SparkSession, data_dir: str, split_date: str = "2024-07-01") -> DataFrame:
+    """Predicted completion days of done orders created from ``split_date`` on."""
+    return model_plan.predict_completion_days(read_warehouse(spark, data_dir), split_date)
+
+
+def monthly_money_forecast(spark: SparkSession, data_dir: str, horizon: int = 3) -> DataFrame:
+    """Gross spend and commission forecast per product type, next months."""
+    return forecast_plan.forecast_monthly_money(read_warehouse(spark, data_dir), horizon)
+
+
+# ------------------------------------------------------------- streaming --
+
+
+def stream_status_counts(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """Order counts per creation month and status, kept by a stream over f_order."""
+    return stream_jobs.status_counts(spark, data_dir, _out(spark, out_dir, "stream-status"))
+
+
+def stream_load_monitor(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """Per load day: rows, late, done and midnight rows, from a stream over f_order."""
+    return stream_jobs.load_monitor(spark, data_dir, _out(spark, out_dir, "stream-loads"))
+
+
+def stream_source_orders_dedup(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """Distinct rows of the wide source, ingested as a stream."""
+    return stream_jobs.dedup_rows(spark, data_dir, _out(spark, out_dir, "stream-dedup"))
+
+
+def stream_customer_report(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
+    """The monthly customer report kept current by a stream over f_order."""
+    return stream_jobs.customer_report(spark, data_dir, _out(spark, out_dir, "stream-report"))

@@ -279,3 +279,25 @@ def build_report_full(spark: SparkSession, wh: Warehouse, state: ReportState, no
     """Reset report and log, then refresh: a full build from the warehouse."""
     state.reset()
     return refresh_report(spark, wh, state, now)
+
+
+def classify_report_changes(prior: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """Each refreshed row as 'inserted', 'updated' or 'unchanged' against ``prior``.
+
+    'updated' means some value other than the id differs, NULL-safe; rows
+    recomputed to the same values are 'unchanged'.
+    """
+    values = [c for c in schemas.REPORT_VALUE_COLUMNS if c not in schemas.REPORT_KEY]
+    old = prior.select(
+        *schemas.REPORT_KEY, *[F.col(c).alias(f"_old_{c}") for c in values], F.lit(True).alias("_had")
+    )
+    joined = refreshed.join(old, schemas.REPORT_KEY, "left")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"_old_{c}"))
+    change = (
+        F.when(F.col("_had").isNull(), F.lit("inserted"))
+        .when(~same, F.lit("updated"))
+        .otherwise(F.lit("unchanged"))
+    )
+    return joined.select(*schemas.REPORT_KEY, change.alias("change"))
