@@ -37,7 +37,7 @@ from atelier.plans.report import (
 )
 from atelier.plans.star import customers, order_lines, sale_lines
 from atelier.session import checkpoint_root
-from atelier.sources.tables import VersionedTable, Warehouse
+from atelier.sources.tables import VersionedTable, Warehouse, WorkArea
 
 # The mark of an empty log: before any data, so the first refresh is a full build.
 FLOOR_MARK = dt.date(1900, 1, 1)
@@ -208,10 +208,17 @@ class RecomputedCustomers:
 
 
 def recompute_affected(
-    wh: Warehouse, mark, full: bool = False, typed: bool = True
+    wh: Warehouse, mark, full: bool = False, typed: bool = True, keep=None
 ) -> RecomputedCustomers:
-    """Report rows, from full history, of every customer with a changed line."""
+    """Report rows, from full history, of every customer with a changed line.
+
+    ``keep`` (DataFrame -> DataFrame) materialises the candidates' narrow
+    lines once; the change summary and the report aggregates then all read
+    them instead of repeating the star join.
+    """
     lines = history_lines(wh, None if full else candidate_customers(wh, mark))
+    if keep is not None:
+        lines = keep(lines)
     changes = customer_changes(lines, wh, mark)
     affected = changes.where(F.col("changed_lines") > 0).select("customer_id")
     rows = assemble_report(lines, customers(wh), typed=typed).join(affected, "customer_id", "left_semi")
@@ -249,22 +256,28 @@ def refresh_report(
     log = state.log.read()
     prior = state.report.read()
     mark = read_mark(log)
-    full = mark == _as_datetime(FLOOR_MARK) or prior.limit(1).count() == 0
+    stats = prior.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
+    full = mark == _as_datetime(FLOOR_MARK) or stats["rows"] == 0
 
-    recomputed = recompute_affected(wh, mark, full=full, typed=False)
-    changes = recomputed.changes.checkpoint(eager=True)
+    work = WorkArea(spark, state.report.root)
+    recomputed = recompute_affected(
+        wh, mark, full=full, typed=False, keep=lambda df: work.keep(df, "lines")
+    )
+    changes = work.keep(recomputed.changes, "changes")
     affected = changes.where(F.col("changed_lines") > 0).select("customer_id")
     rows = recomputed.rows.join(affected, "customer_id", "left_semi")
     with_ids = rows.join(prior.select("customer_id", "report_period", "id"), schemas.REPORT_KEY, "left")
-    with_ids = with_ids.checkpoint(eager=True)
+    with_ids = work.keep(with_ids, "recomputed")
+
+    # Kept rows passed these checks when their version was committed and
+    # belong to other customers than the recomputed rows, so checking the
+    # recomputed rows checks the whole new version.
+    require_no_violations(report_constraint_counts(with_ids))
 
-    start = max_id(prior, "id")
     fresh = with_ids.where(F.col("id").isNull()).drop("id")
-    numbered = assign_ids(fresh, "id", schemas.REPORT_KEY, start)
+    numbered = assign_ids(fresh, "id", schemas.REPORT_KEY, int(stats["max_id"] or 0))
     kept = prior.join(affected, "customer_id", "left_anti")
     candidate = kept.unionByName(with_ids.where(F.col("id").isNotNull())).unionByName(numbered)
-
-    require_no_violations(report_constraint_counts(candidate))
     version = state.report.write(cast_to_report_schema(candidate))
 
     new_mark = next_mark(changes, now)
@@ -272,6 +285,7 @@ def refresh_report(
         next_id = max_id(log, "id") + 1
         entry = spark.createDataFrame([(next_id, new_mark)], schemas.LOAD_LOG)
         state.log.write(log.unionByName(entry))
+    work.clear()
     return RefreshResult(state.report.read(), state.log.read(), mark, new_mark, version)
 
 

@@ -164,3 +164,31 @@ class VersionedTable:
         """Commit an empty version: the table exists and holds no rows."""
         empty = self.spark.createDataFrame([], self.schema)
         return self.write(empty)
+
+
+class WorkArea:
+    """Intermediate results of one job run, written once and read back.
+
+    Writing an intermediate as Parquet in the shared folder cuts its lineage
+    (a lost executor does not recompute it) and, unlike an unpersisted
+    checkpoint, computes it only once. The area is a fresh folder made by
+    this run; ``clear`` removes that folder and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        import uuid
+
+        self.spark = spark
+        self.root = f"{parent.rstrip('/')}/_work-{uuid.uuid4().hex[:12]}"
+        self._count = 0
+
+    def keep(self, df: DataFrame, name: str = "part") -> DataFrame:
+        self._count += 1
+        path = f"{self.root}/{self._count:03d}-{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def clear(self) -> None:
+        fs, p = _fs(self.spark, self.root)
+        if fs.exists(p):
+            fs.delete(p, True)
