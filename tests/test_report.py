@@ -14,7 +14,7 @@ from atelier.sources.tables import Warehouse
 import atelier.plans as plans_pkg
 from conftest import assert_same_rows, duck
 
-REPORT_SQL = (Path(plans_pkg.__file__).parent / "customer_report.sql").read_text()
+REPORT_SQL = (Path(plans_pkg.__file__).parent / "sql" / "customer_report.sql").read_text()
 D = dt.date
 STAMP = dt.datetime(2022, 3, 1, 2, 0)
 
