@@ -142,3 +142,18 @@ def test_empty_delta_logs_the_day_of_now(spark):
     now = dt.datetime(2022, 4, 9, 5, 0)
     result = R.refresh_report(spark, wh, state, now)
     assert max(r.load_dttm for r in result.log.collect()) == now.date()
+
+
+def test_refreshes_over_a_growing_warehouse_converge(spark, small_dir):
+    wh = read_warehouse(spark, small_dir)
+    state = _state(spark, "growing")
+    state.reset()
+    first_ids = {}
+    for at in [dt.datetime(2022, 1, 1), dt.datetime(2023, 7, 1), dt.datetime(2024, 12, 1), dt.datetime(2025, 2, 1)]:
+        result = R.refresh_report(spark, snapshot(wh, at), state, at)
+        for r in result.report.select("customer_id", "report_period", "id").collect():
+            first_ids.setdefault((r.customer_id, r.report_period), r.id)
+    final = state.report.read()
+    assert _values(final) == _values(customer_report(wh))
+    assert {(r.customer_id, r.report_period): r.id for r in final.collect()} == first_ids
+    assert state.log.read().count() == 4
