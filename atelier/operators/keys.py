@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from atelier.functions.keys import stable_hash
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKET_BITS = 16
+ROWS_PER_BUCKET = 100_000
+MAX_BUCKET_BITS = 20
 
 
 def bucket_bits(rows: int) -> int:
