@@ -274,21 +274,38 @@ def refresh_report(
     # recomputed rows checks the whole new version.
     require_no_violations(report_constraint_counts(with_ids))
 
-    fresh = with_ids.where(F.col("id").isNull()).drop("id")
-    numbered = assign_ids(fresh, "id", schemas.REPORT_KEY, int(stats["max_id"] or 0))
-    kept = prior.join(affected, "customer_id", "left_anti")
-    candidate = kept.unionByName(with_ids.where(F.col("id").isNotNull())).unionByName(numbered)
+    candidate = merge_report_rows(prior, with_ids, affected, int(stats["max_id"] or 0))
     version = state.report.write(cast_to_report_schema(candidate))
 
     new_mark = next_mark(changes, now)
     if log_after_report:
-        next_id = max_id(log, "id") + 1
-        entry = spark.createDataFrame([(next_id, new_mark)], schemas.LOAD_LOG)
-        state.log.write(log.unionByName(entry))
+        append_log_entry(spark, state, log, new_mark)
     work.clear()
     return RefreshResult(state.report.read(), state.log.read(), mark, new_mark, version)
 
 
+def merge_report_rows(prior: DataFrame, recomputed: DataFrame, affected: DataFrame, max_existing_id: int) -> DataFrame:
+    """The new report: untouched rows, updated rows and inserted rows.
+
+    ``recomputed`` holds the affected customers' rows with the id of the
+    stored row they match on (customer_id, report_period), or NULL. Matched
+    rows are updates and keep the id; the rest are inserts and get stable
+    ids above ``max_existing_id``. Stored rows of unaffected customers stay.
+    """
+    inserts = assign_ids(
+        recomputed.where(F.col("id").isNull()).drop("id"), "id", schemas.REPORT_KEY, max_existing_id
+    )
+    updates = recomputed.where(F.col("id").isNotNull())
+    untouched = prior.join(affected, "customer_id", "left_anti")
+    return untouched.unionByName(updates).unionByName(inserts)
+
+
+def append_log_entry(spark: SparkSession, state: ReportState, log: DataFrame, mark: dt.date) -> None:
+    """Append exactly one row, the reached mark, to the load log."""
+    entry = spark.createDataFrame([(max_id(log, "id") + 1, mark)], schemas.LOAD_LOG)
+    state.log.write(log.unionByName(entry))
+
+
 def build_report_full(spark: SparkSession, wh: Warehouse, state: ReportState, now) -> RefreshResult:
     """Reset report and log, then refresh: a full build from the warehouse."""
     state.reset()
