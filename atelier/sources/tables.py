@@ -14,6 +14,8 @@ current.
 
 from __future__ import annotations
 
+import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -176,15 +178,15 @@ class WorkArea:
     """
 
     def __init__(self, spark: SparkSession, parent: str):
-        import uuid
-
         self.spark = spark
         self.root = f"{parent.rstrip('/')}/_work-{uuid.uuid4().hex[:12]}"
         self._count = 0
+        self._lock = threading.Lock()
 
     def keep(self, df: DataFrame, name: str = "part") -> DataFrame:
-        self._count += 1
-        path = f"{self.root}/{self._count:03d}-{name}"
+        with self._lock:
+            self._count += 1
+            path = f"{self.root}/{self._count:03d}-{name}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
