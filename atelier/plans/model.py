@@ -92,7 +92,7 @@ def predict_completion_days(wh: Warehouse, split_date: str = "2024-07-01") -> Da
 
 
 def baseline_predictions(wh: Warehouse, split_date: str = "2024-07-01") -> DataFrame:
-    """Reference predictor: each craftsman's training median (global if none)."""
+    """Baseline predictor: each craftsman's training median (global if none)."""
     lines = done_lines(wh)
     split = F.lit(split_date).cast("date")
     train = lines.where(F.col("order_created_date") < split)
