@@ -3,9 +3,9 @@
 Every job reads its table as a file stream (new files are new rows), keeps
 its progress in a checkpoint under the shared checkpoint folder and can be
 stopped and restarted: a restart resumes after the last committed batch and
-no row is counted twice. ``run_available`` processes everything present and
-stops, which is how a scheduled run drains its backlog; a long-running
-deployment uses a processing-time trigger instead.
+no row is counted twice. Each job drains what is present with an
+available-now trigger and stops, which is how a scheduled run works off its
+backlog; a long-running deployment uses a processing-time trigger instead.
 
 * ``status_counts`` and ``load_monitor`` are streaming aggregations whose
   state lives in the state store; each batch rewrites their (small) result
@@ -13,9 +13,10 @@ deployment uses a processing-time trigger instead.
 * ``dedup_rows`` drops rows already seen, however far apart copies arrive:
   the state holds a SHA-256 digest of each distinct row, not the row.
 * ``customer_report`` keeps the monthly customer report current: each batch
-  appends its facts to an arrived-facts table (one folder per batch, so a
-  replayed batch overwrites itself) and recomputes the customers it touched
-  from their full arrived history.
+  adds its facts to an arrived-facts table partitioned by customer bucket
+  and batch (a replayed batch overwrites its own partitions) and recomputes
+  the customers it touched from their full arrived history, reading only
+  their buckets.
 """
 
 from __future__ import annotations
@@ -162,10 +163,19 @@ def dedup_rows(spark: SparkSession, folder: str, root: str, files_per_batch: int
     return spark.read.schema(schemas.WIDE).parquet(out)
 
 
+ARRIVED_BUCKETS = 64
+
+
 def customer_report(
     spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The monthly customer report, kept current as fact rows arrive."""
+    """The monthly customer report, kept current as fact rows arrive.
+
+    Arrived facts are stored partitioned by a hash bucket of customer_id
+    and by batch. A replayed batch overwrites exactly its own partitions, so
+    it is never counted twice, and a batch's recomputation reads only the
+    buckets of the customers it touched.
+    """
     dims = {
         name: spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(table_path(folder, name))
         for name in ("d_craftsman", "d_customer", "d_product")
@@ -175,11 +185,23 @@ def customer_report(
     report = VersionedTable(spark, f"{root}/customer_report", schemas.REPORT)
     if not report.exists():
         report.write(spark.createDataFrame([], schemas.REPORT))
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(ARRIVED_BUCKETS))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{arrived_root}/batch={batch_id}")
-        arrived = spark.read.schema(facts_schema).parquet(f"{arrived_root}/batch=*")
+        tagged = batch.withColumn("customer_bucket", bucket).withColumn("batch_id", F.lit(batch_id))
+        (
+            tagged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("customer_bucket", "batch_id")
+            .parquet(arrived_root)
+        )
         touched = batch.select("customer_id").distinct()
+        buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
+        arrived = (
+            spark.read.parquet(arrived_root)
+            .where(F.col("customer_bucket").isin(buckets))
+            .select(*facts_schema.fieldNames())
+        )
         wh = Warehouse(arrived, dims["d_craftsman"], dims["d_customer"], dims["d_product"])
         lines = sale_lines(wh, arrived.join(touched, "customer_id", "left_semi"))
         rows = assemble_report(lines, customers(wh)).withColumn("id", F.lit(None).cast("long"))
