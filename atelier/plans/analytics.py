@@ -39,6 +39,7 @@ def craftsman_report(wh: Warehouse) -> DataFrame:
         out_value="top_product_category",
     ).drop("n")
     names = wh.d_craftsman.select("craftsman_id", "craftsman_name", "craftsman_email")
+    money = _money_columns("_money", "_n", "craftsman_money")
     return (
         measures.join(category, group)
         .join(names, "craftsman_id")
@@ -47,19 +48,14 @@ def craftsman_report(wh: Warehouse) -> DataFrame:
             "report_period",
             "craftsman_name",
             "craftsman_email",
-            *_money_columns("_money", "_n", "craftsman_money"),
+            *money[:3],
             "count_customers",
+            money[3],
             "median_time_order_completed",
             "top_product_category",
             "count_order_done",
             "count_order_not_done",
         )
-        .select(
-            "craftsman_id", "report_period", "craftsman_name", "craftsman_email", "craftsman_money",
-            "platform_money", "count_order", "count_customers", "avg_price_order",
-            "median_time_order_completed", "top_product_category", "count_order_done",
-            "count_order_not_done",
-        )
     )
 
 
