@@ -260,14 +260,29 @@ def refresh_report(
     full = mark == _as_datetime(FLOOR_MARK) or stats["rows"] == 0
 
     work = WorkArea(spark, state.report.root)
-    recomputed = recompute_affected(
-        wh, mark, full=full, typed=False, keep=lambda df: work.keep(df, "lines")
+    lines = history_lines(wh, None if full else candidate_customers(wh, mark))
+    lines = work.keep(lines, "lines")
+    # Report rows of every candidate customer, carrying the customer's change
+    # summary, written once: the affected rows, the affected customers and
+    # the next mark are all read from this one result.
+    changes = customer_changes(lines, wh, mark).select(
+        "customer_id",
+        "changed_lines",
+        F.col("craftsman_load_dttm").alias("_chg_craftsman"),
+        F.col("customer_load_dttm").alias("_chg_customer"),
+        F.col("product_load_dttm").alias("_chg_product"),
     )
-    changes = work.keep(recomputed.changes, "changes")
-    affected = changes.where(F.col("changed_lines") > 0).select("customer_id")
-    rows = recomputed.rows.join(affected, "customer_id", "left_semi")
-    with_ids = rows.join(prior.select("customer_id", "report_period", "id"), schemas.REPORT_KEY, "left")
-    with_ids = work.keep(with_ids, "recomputed")
+    rows = assemble_report(lines, customers(wh), typed=False).join(changes, "customer_id")
+    rows = rows.join(prior.select("customer_id", "report_period", "id"), schemas.REPORT_KEY, "left")
+    changed = work.keep(rows, "recomputed").where(F.col("changed_lines") > 0)
+    summary = changed.select(
+        "changed_lines",
+        F.col("_chg_craftsman").alias("craftsman_load_dttm"),
+        F.col("_chg_customer").alias("customer_load_dttm"),
+        F.col("_chg_product").alias("product_load_dttm"),
+    )
+    with_ids = changed.drop("changed_lines", "_chg_craftsman", "_chg_customer", "_chg_product")
+    affected = changed.select("customer_id").distinct()
 
     # Kept rows passed these checks when their version was committed and
     # belong to other customers than the recomputed rows, so checking the
@@ -277,7 +292,7 @@ def refresh_report(
     candidate = merge_report_rows(prior, with_ids, affected, int(stats["max_id"] or 0))
     version = state.report.write(cast_to_report_schema(candidate))
 
-    new_mark = next_mark(changes, now)
+    new_mark = next_mark(summary, now)
     if log_after_report:
         append_log_entry(spark, state, log, new_mark)
     work.clear()
