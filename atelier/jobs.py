@@ -490,3 +490,8 @@ def stream_source_orders_dedup(spark: SparkSession, data_dir: str, out_dir=None)
 def stream_customer_report(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
     """The monthly customer report kept current by a stream over f_order."""
     return stream_jobs.customer_report(spark, data_dir, _out(spark, out_dir, "stream-report"))
+
+
+def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend per product type against its previous month."""
+    return analytics.category_month_over_month(read_warehouse(spark, data_dir))

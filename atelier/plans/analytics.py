@@ -7,7 +7,7 @@ customers are reduced before any shuffle on their keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.functions import age_in_years, months_between_periods
@@ -280,3 +280,28 @@ def stale_open_orders(wh: Warehouse, as_of, older_than_days: int = 30) -> DataFr
         "order_created_date",
         days.cast("int").alias("days_open"),
     )
+
+
+def category_month_over_month(wh: Warehouse) -> DataFrame:
+    """Per product type and month: orders, spend and change on its previous month.
+
+    The previous month is the type's latest earlier month with lines. The
+    window runs over per-month totals, so each type's partition holds one
+    row per month, never the order lines.
+    """
+    lines = _customer_lines(wh)
+    monthly = lines.groupBy("product_type", "report_period").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("product_price").cast("decimal(18,2)").alias("money"),
+    )
+    w = Window.partitionBy("product_type").orderBy("report_period")
+    prev = F.lag("money").over(w)
+    return monthly.select(
+        "product_type",
+        "report_period",
+        "orders",
+        "money",
+        F.lag("report_period").over(w).alias("previous_period"),
+        prev.alias("previous_money"),
+        F.when(prev > 0, ((F.col("money") - prev) / prev).cast("double")).alias("growth"),
+    )

@@ -48,6 +48,7 @@ ORACLES = {
     "affected_customers": "plans/sql/affected_customers.sql",
     "affected_customer_history": "plans/sql/affected_customer_history.sql",
     "affected_report_periods": "plans/sql/affected_report_periods.sql",
+    "category_month_over_month": "plans/sql/category_month_over_month.sql",
     "stage_sources": "sources/sql/stage_sources.sql",
     "null_key_rejects": "sources/sql/null_key_rejects.sql",
     "check_merge_keys": "sources/sql/check_merge_keys.sql",
