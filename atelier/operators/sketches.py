@@ -29,37 +29,36 @@ def median_estimate(col: str, accuracy: int = 10_000) -> Column:
     return F.percentile_approx(F.col(col), 0.5, accuracy)
 
 
-def _misra_gries(counts, counters: int):
-    """Reduce a pandas Series of counts to at most ``counters`` entries."""
-    if len(counts) <= counters:
-        return counts
-    threshold = counts.nlargest(counters + 1).iloc[-1]
-    reduced = counts - threshold
-    return reduced[reduced > 0]
-
-
 def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, counters: int = 4000) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, with estimated counts.
 
     Every key at or above the share is returned; no key holding less than
-    ``min_share - 2 / (counters + 1)`` is. Estimates are never above the
+    ``min_share - 1 / (counters + 1)`` is. Estimates are never above the
     true count and at most ``N / (counters + 1)`` below it.
     """
-    import pandas as pd
-
     key_type = df.schema[key].dataType
     summary_schema = T.StructType(
         [T.StructField(key, key_type), T.StructField("n", T.LongType())]
     )
 
+    # Self-contained, so that it ships to the Python workers by value.
     def summarise(batches):
+        import pandas as pd
+
+        def reduce_to(counts):
+            if len(counts) <= counters:
+                return counts
+            threshold = counts.nlargest(counters + 1).iloc[-1]
+            reduced = counts - threshold
+            return reduced[reduced > 0]
+
         counts = pd.Series(dtype="int64")
         for batch in batches:
             part = batch[key].value_counts(dropna=True)
             counts = counts.add(part, fill_value=0).astype("int64")
             if len(counts) > 2 * counters:
-                counts = _misra_gries(counts, counters)
-        counts = _misra_gries(counts, counters)
+                counts = reduce_to(counts)
+        counts = reduce_to(counts)
         yield pd.DataFrame({key: counts.index, "n": counts.values.astype("int64")})
 
     total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
