@@ -58,3 +58,16 @@ def months_between_periods(start_period, end_period) -> Column:
 
 def _month_number(period: Column) -> Column:
     return F.substring(period, 1, 4).cast("int") * 12 + F.substring(period, 6, 2).cast("int")
+
+
+def timestamp_literal(value) -> Column:
+    """A wall-clock timestamp (``timestamp_ntz``) literal.
+
+    Built from ISO text, so neither the Python process's nor the session's
+    time zone can shift it.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    elif isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atelier import schemas
+from atelier.functions.dates import timestamp_literal
 from atelier.operators.constraints import require_no_violations
 from atelier.operators.keys import assign_ids, max_id
 from atelier.plans.report import (
@@ -52,7 +53,7 @@ def _as_datetime(value) -> dt.datetime:
 
 
 def _ts(value) -> F.Column:
-    return F.lit(_as_datetime(value)).cast("timestamp_ntz")
+    return timestamp_literal(_as_datetime(value))
 
 
 @dataclass

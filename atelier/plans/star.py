@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atelier.functions import completion_days, report_period
+from atelier.functions.dates import timestamp_literal
 from atelier.sources.tables import Warehouse
 
 CUSTOMER_ATTRIBUTES = [
@@ -120,5 +121,5 @@ def snapshot(wh: Warehouse, at) -> Warehouse:
     """
     if isinstance(at, str):
         at = dt.datetime.fromisoformat(at)
-    ts = F.lit(at).cast("timestamp_ntz")
+    ts = timestamp_literal(at)
     return Warehouse(**{n: t.where(F.col("load_dttm") <= ts) for n, t in wh.tables().items()})
