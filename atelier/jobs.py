@@ -35,7 +35,7 @@ from atelier.plans.star import order_lines as star_order_lines
 from atelier.plans.star import sale_lines
 from atelier.session import scratch_path
 from atelier.sources import staging
-from atelier.sources.tables import VersionedTable, read_sources, read_warehouse
+from atelier.sources.tables import VersionedTable, WorkArea, read_sources, read_warehouse
 from atelier.sources.validation import validate_sources as validate_plan
 from atelier.streaming import jobs as stream_jobs
 
@@ -329,6 +329,8 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _upsert_dimension(spark, data_dir, dim, run_ts, out_dir):
     wh = read_warehouse(spark, data_dir)
+    root = _out(spark, out_dir, "upsert")
+    work = WorkArea(spark, root)
     clean = staging.loadable(_staged(spark, data_dir))
     result = merge_dimension(
         getattr(wh, dim),
@@ -337,12 +339,11 @@ def _upsert_dimension(spark, data_dir, dim, run_ts, out_dir):
         schemas.DIMENSION_ATTRIBUTES[dim],
         schemas.DIMENSION_IDS[dim],
         _ts(run_ts),
-        checkpoint=lambda df: df.checkpoint(eager=True),
-    )
-    table = VersionedTable(
-        spark, f"{_out(spark, out_dir, 'upsert')}/{dim}", schemas.WAREHOUSE_SCHEMAS[dim]
+        checkpoint=lambda df: work.keep(df, f"new-{dim}"),
     )
+    table = VersionedTable(spark, f"{root}/{dim}", schemas.WAREHOUSE_SCHEMAS[dim])
     table.write(result.table)
+    work.clear()
     return table.read()
 
 
@@ -454,9 +455,11 @@ def approx_top_craftsmen(spark: SparkSession, data_dir: str, min_share: float =
     )
 
 
-def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, data_dir: str, out_dir=None) -> DataFrame:
     """Customer rows grouped into people by email spelling and name+birthday."""
-    return quality.customer_identity_clusters(read_warehouse(spark, data_dir).d_customer)
+    work = WorkArea(spark, _out(spark, out_dir, "clusters"))
+    clusters = quality.customer_identity_clusters(read_warehouse(spark, data_dir).d_customer, work)
+    return work.keep(clusters, "clusters")
 
 
 def completion_days_model(spark: SparkSession, data_dir: str, split_date: str = "2024-07-01") -> DataFrame:

@@ -7,7 +7,7 @@ takes the smallest label among its rows and each row the smallest label
 among its key values. All steps are aggregates and equi-joins, so a key
 shared by a huge number of rows is combined map-side and never becomes one
 task's list of rows, and no pairs of rows are formed. Each round's labels
-are checkpointed to keep the lineage short; the loop ends when a round
+are written to shared storage to keep the lineage short; the loop ends when a round
 changes no label (at most the component diameter plus one rounds).
 """
 
@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 
 
 def connected_components(
-    rows: DataFrame, id_col: str, link_keys: list[list[str]], max_rounds: int = 200
+    rows: DataFrame, id_col: str, link_keys: list[list[str]], keep, max_rounds: int = 200
 ) -> DataFrame:
     """Label every row with the smallest ``id_col`` of its component.
 
     ``rows`` has one row per id; each entry of ``link_keys`` is a list of
-    columns whose equal, all-non-NULL values link two rows. Returns
-    (id_col, component).
+    columns whose equal, all-non-NULL values link two rows. ``keep``
+    (DataFrame -> DataFrame) materialises each round's labels in shared
+    storage. Returns (id_col, component).
     """
     memberships = []
     for i, cols in enumerate(link_keys):
@@ -39,9 +40,9 @@ def connected_components(
     member = memberships[0]
     for m in memberships[1:]:
         member = member.unionByName(m)
-    member = member.checkpoint(eager=True)
+    member = keep(member)
 
-    labels = rows.select(id_col, F.col(id_col).alias("component")).checkpoint(eager=True)
+    labels = keep(rows.select(id_col, F.col(id_col).alias("component")))
     for _ in range(max_rounds):
         key_min = (
             member.join(labels, id_col)
@@ -54,7 +55,7 @@ def connected_components(
             F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
             (F.col("_offer") < F.col("component")).alias("_moved"),
         )
-        updated = updated.checkpoint(eager=True)
+        updated = keep(updated)
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.drop("_moved")
         if not moved:
