@@ -127,14 +127,24 @@ def customer_changes(lines: DataFrame, wh: Warehouse, mark) -> DataFrame:
         | (F.col("craftsman_load_dttm") > m)
         | (F.col("product_load_dttm") > m)
     )
-    per = lines.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("all_lines"),
-        F.count_if(line_chg).alias("_chg"),
-        F.count_distinct("report_period").alias("periods"),
-        F.max("craftsman_load_dttm").alias("_c_all"),
-        F.max("product_load_dttm").alias("_p_all"),
-        F.max(F.when(line_chg, F.col("craftsman_load_dttm"))).alias("_c_chg"),
-        F.max(F.when(line_chg, F.col("product_load_dttm"))).alias("_p_chg"),
+    # Two levels (customer-month, then customer) count the periods without
+    # a distinct aggregate, and both levels combine map-side.
+    monthly = lines.groupBy("customer_id", "report_period").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(line_chg).alias("_c"),
+        F.max("craftsman_load_dttm").alias("_ca"),
+        F.max("product_load_dttm").alias("_pa"),
+        F.max(F.when(line_chg, F.col("craftsman_load_dttm"))).alias("_cc"),
+        F.max(F.when(line_chg, F.col("product_load_dttm"))).alias("_pc"),
+    )
+    per = monthly.groupBy("customer_id").agg(
+        F.sum("_n").alias("all_lines"),
+        F.sum("_c").alias("_chg"),
+        F.count(F.lit(1)).alias("periods"),
+        F.max("_ca").alias("_c_all"),
+        F.max("_pa").alias("_p_all"),
+        F.max("_cc").alias("_c_chg"),
+        F.max("_pc").alias("_p_chg"),
     )
     stamps = customers(wh).select("customer_id", "customer_load_dttm")
     joined = per.join(stamps, "customer_id")
