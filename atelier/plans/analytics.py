@@ -66,20 +66,26 @@ def _customer_lines(wh: Warehouse) -> DataFrame:
 
 def platform_revenue_by_month(wh: Warehouse) -> DataFrame:
     """Per month: lines, gross spend, commission as stored per customer-month,
-    and distinct active customers and craftsmen."""
+    and distinct active customers and craftsmen.
+
+    Both distinct counts come from pre-aggregated customer-month and
+    craftsman-month tables, so no line is expanded or shuffled twice.
+    """
     lines = _customer_lines(wh)
-    totals = lines.groupBy("report_period").agg(
-        F.count(F.lit(1)).alias("orders"),
-        F.sum("product_price").cast("decimal(18,2)").alias("gross"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("craftsman_id").alias("craftsmen"),
+    per_customer = customer_month_money(lines)
+    totals = per_customer.groupBy("report_period").agg(
+        F.sum("count_order").cast("long").alias("orders"),
+        F.sum("customer_money").cast("decimal(18,2)").alias("gross"),
+        F.sum("platform_money").cast("long").alias("commission"),
+        F.count(F.lit(1)).alias("customers"),
     )
-    commission = (
-        customer_month_money(lines)
+    craftsmen = (
+        lines.groupBy("report_period", "craftsman_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("report_period")
-        .agg(F.sum("platform_money").cast("long").alias("commission"))
+        .agg(F.count(F.lit(1)).alias("craftsmen"))
     )
-    return totals.join(commission, "report_period").select(
+    return totals.join(craftsmen, "report_period").select(
         "report_period", "orders", "gross", "commission", "customers", "craftsmen"
     )
 
