@@ -171,3 +171,27 @@ def test_copies_get_one_id_each(spark):
     out = assign_ids(rows, "id", ["k"], 10, copies_col="copies").collect()
     assert sorted(r.id for r in out) == [11, 12, 13, 14, 15, 16]
     assert sorted(r.k for r in out) == ["x", "x", "x", "y", "z", "z"]
+
+
+def test_changed_only_restamping_leaves_unchanged_rows(spark, first_load, small_dir):
+    again = load_plan.load_warehouse(
+        spark, read_sources(spark, small_dir), first_load.warehouse,
+        scratch_path(spark, "test-load-touch"), T2, touch="changed",
+    )
+    summary = _summary(again)
+    for name in ("d_craftsman", "d_product", "d_customer", "f_order"):
+        assert summary[name]["inserted"] == 0, name
+    # Every stored row already holds the batch's values, unless several
+    # candidates share its key and another one was picked this time.
+    assert summary["d_product"]["updated"] == 0
+    before = first_load.warehouse.d_customer.select("customer_id", F.col("load_dttm").alias("t0"))
+    moved = again.warehouse.d_customer.join(before, "customer_id").where(F.col("load_dttm") != F.col("t0"))
+    assert moved.count() == summary["d_customer"]["updated"]
+
+
+def test_touch_must_be_known(spark, first_load, small_dir):
+    with pytest.raises(ValueError):
+        load_plan.load_warehouse(
+            spark, read_sources(spark, small_dir), first_load.warehouse,
+            scratch_path(spark, "test-load-bad-touch"), T2, touch="sometimes",
+        )
