@@ -38,17 +38,20 @@ def assign_ids(
     order_cols: list[str],
     start: int,
     copies_col: str | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """Number ``rows`` from ``start + 1`` by (hash(order_cols), order_cols).
 
     ``rows`` must hold each distinct row once; ``copies_col``, if given, says
     how many copies of that row to emit, each with its own id. Returns the
-    row columns (without ``copies_col``) plus ``id_col``.
+    row columns (without ``copies_col``) plus ``id_col``. ``total``, the
+    number of ids to give, saves a counting job when the caller knows it.
     """
     cols = [c for c in rows.columns if c != copies_col]
     weight = F.col(copies_col).cast("long") if copies_col else F.lit(1).cast("long")
     hashed = rows.select(*cols, stable_hash(*order_cols).alias("_h"), weight.alias("_w"))
-    total = hashed.agg(F.sum("_w").alias("n")).first()["n"] or 0
+    if total is None:
+        total = hashed.agg(F.sum("_w").alias("n")).first()["n"] or 0
     bits = bucket_bits(total)
     bucket = F.shiftright(F.col("_h"), 64 - bits) if bits else F.lit(0).cast("long")
     hashed = hashed.withColumn("_b", bucket)

@@ -266,7 +266,8 @@ def refresh_report(
     checkpoint_root(spark)
     log = state.log.read()
     prior = state.report.read()
-    mark = read_mark(log)
+    logged = log.agg(F.max("load_dttm").alias("mark"), F.max("id").alias("max_id")).first()
+    mark = _as_datetime(logged["mark"] or FLOOR_MARK)
     stats = prior.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
     full = mark == _as_datetime(FLOOR_MARK) or stats["rows"] == 0
 
@@ -286,31 +287,44 @@ def refresh_report(
     rows = assemble_report(lines, customers(wh), typed=False).join(changes, "customer_id")
     rows = rows.join(prior.select("customer_id", "report_period", "id"), schemas.REPORT_KEY, "left")
     changed = work.keep(rows, "recomputed").where(F.col("changed_lines") > 0)
-    summary = changed.select(
-        "changed_lines",
-        F.col("_chg_craftsman").alias("craftsman_load_dttm"),
-        F.col("_chg_customer").alias("customer_load_dttm"),
-        F.col("_chg_product").alias("product_load_dttm"),
-    )
     with_ids = changed.drop("changed_lines", "_chg_craftsman", "_chg_customer", "_chg_product")
     affected = changed.select("customer_id").distinct()
 
     # Kept rows passed these checks when their version was committed and
     # belong to other customers than the recomputed rows, so checking the
-    # recomputed rows checks the whole new version.
-    require_no_violations(report_constraint_counts(with_ids))
+    # recomputed rows checks the whole new version. The same job counts the
+    # rows that need new ids and finds the stamps for the next mark.
+    checked = report_constraint_counts(
+        changed,
+        extras={
+            "_new_rows": ("sum", F.col("id").isNull().cast("long")),
+            "_craftsman": ("max", F.col("_chg_craftsman")),
+            "_customer": ("max", F.col("_chg_customer")),
+            "_product": ("max", F.col("_chg_product")),
+        },
+    )
+    stamps = [checked.pop(k) for k in ("_craftsman", "_customer", "_product")]
+    new_rows = int(checked.pop("_new_rows") or 0)
+    require_no_violations(checked)
 
-    candidate = merge_report_rows(prior, with_ids, affected, int(stats["max_id"] or 0))
+    candidate = merge_report_rows(prior, with_ids, affected, int(stats["max_id"] or 0), new_rows)
     version = state.report.write(cast_to_report_schema(candidate))
 
-    new_mark = next_mark(summary, now)
+    now_ts = _as_datetime(now)
+    new_mark = max(s or now_ts for s in stamps).date()
     if log_after_report:
-        append_log_entry(spark, state, log, new_mark)
+        append_log_entry(spark, state, log, new_mark, int(logged["max_id"] or 0))
     work.clear()
     return RefreshResult(state.report.read(), state.log.read(), mark, new_mark, version)
 
 
-def merge_report_rows(prior: DataFrame, recomputed: DataFrame, affected: DataFrame, max_existing_id: int) -> DataFrame:
+def merge_report_rows(
+    prior: DataFrame,
+    recomputed: DataFrame,
+    affected: DataFrame,
+    max_existing_id: int,
+    new_rows: int | None = None,
+) -> DataFrame:
     """The new report: untouched rows, updated rows and inserted rows.
 
     ``recomputed`` holds the affected customers' rows with the id of the
@@ -319,16 +333,20 @@ def merge_report_rows(prior: DataFrame, recomputed: DataFrame, affected: DataFra
     ids above ``max_existing_id``. Stored rows of unaffected customers stay.
     """
     inserts = assign_ids(
-        recomputed.where(F.col("id").isNull()).drop("id"), "id", schemas.REPORT_KEY, max_existing_id
+        recomputed.where(F.col("id").isNull()).drop("id"), "id", schemas.REPORT_KEY, max_existing_id,
+        total=new_rows,
     )
     updates = recomputed.where(F.col("id").isNotNull())
     untouched = prior.join(affected, "customer_id", "left_anti")
     return untouched.unionByName(updates).unionByName(inserts)
 
 
-def append_log_entry(spark: SparkSession, state: ReportState, log: DataFrame, mark: dt.date) -> None:
+def append_log_entry(
+    spark: SparkSession, state: ReportState, log: DataFrame, mark: dt.date, last_id: int | None = None
+) -> None:
     """Append exactly one row, the reached mark, to the load log."""
-    entry = spark.createDataFrame([(max_id(log, "id") + 1, mark)], schemas.LOAD_LOG)
+    last_id = max_id(log, "id") if last_id is None else last_id
+    entry = spark.createDataFrame([(last_id + 1, mark)], schemas.LOAD_LOG)
     state.log.write(log.unionByName(entry))
 
 

@@ -167,9 +167,13 @@ REPORT_BOUNDS = {
 REPORT_REQUIRED = [c for c in schemas.REPORT_VALUE_COLUMNS if c != "median_time_order_completed"]
 
 
-def report_constraint_counts(rows: DataFrame) -> dict[str, int]:
-    """Violations of the declared report constraints, per check."""
-    return constraint_counts(rows, REPORT_REQUIRED, schemas.REPORT_KEY, REPORT_BOUNDS)
+def report_constraint_counts(rows: DataFrame, extras=None) -> dict[str, int]:
+    """Violations of the declared report constraints, per check.
+
+    ``extras`` are further totals computed in the same job (see
+    ``constraint_counts``).
+    """
+    return constraint_counts(rows, REPORT_REQUIRED, schemas.REPORT_KEY, REPORT_BOUNDS, extras)
 
 
 def cast_to_report_schema(rows: DataFrame, with_id: bool = True) -> DataFrame:
