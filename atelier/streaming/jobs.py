@@ -14,9 +14,9 @@ backlog; a long-running deployment uses a processing-time trigger instead.
   the state holds a SHA-256 digest of each distinct row, not the row.
 * ``customer_report`` keeps the monthly customer report current: each batch
   adds its facts to an arrived-facts table partitioned by customer bucket
-  and batch (a replayed batch overwrites its own partitions) and recomputes
+  and batch (a replayed batch overwrites its own partitions), recomputes
   the customers it touched from their full arrived history, reading only
-  their buckets.
+  their buckets, and rewrites only those buckets of the report.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from atelier.functions import report_period
 from atelier.functions.status import DONE
 from atelier.plans.report import assemble_report, cast_to_report_schema
 from atelier.plans.star import customers, sale_lines
-from atelier.sources.tables import VersionedTable, Warehouse, table_path
+from atelier.sources.tables import VersionedTable, Warehouse, WorkArea, table_path
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -172,9 +172,13 @@ def customer_report(
     """The monthly customer report, kept current as fact rows arrive.
 
     Arrived facts are stored partitioned by a hash bucket of customer_id
-    and by batch. A replayed batch overwrites exactly its own partitions, so
-    it is never counted twice, and a batch's recomputation reads only the
-    buckets of the customers it touched.
+    and by batch; a replayed batch overwrites exactly its own partitions,
+    so it is never counted twice. The report is partitioned by the same
+    bucket, and a batch rewrites only the buckets of the customers it
+    touched: their rows are recomputed from all arrived facts of those
+    buckets, staged in a work area and then swapped in with a dynamic
+    partition overwrite, which never reads the partitions it replaces. A
+    replayed batch recomputes the same buckets and converges.
     """
     dims = {
         name: spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(table_path(folder, name))
@@ -182,10 +186,15 @@ def customer_report(
     }
     facts_schema = schemas.WAREHOUSE_SCHEMAS["f_order"]
     arrived_root = f"{root}/arrived_facts"
-    report = VersionedTable(spark, f"{root}/customer_report", schemas.REPORT)
-    if not report.exists():
-        report.write(spark.createDataFrame([], schemas.REPORT))
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(ARRIVED_BUCKETS))
+    report_root = f"{root}/customer_report"
+    report_schema = T.StructType(schemas.REPORT.fields[1:] + [T.StructField("customer_bucket", T.IntegerType())])
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(ARRIVED_BUCKETS)).cast("int")
+
+    def stored_report() -> DataFrame:
+        fs, p = _fs(spark, report_root)
+        if not fs.exists(p):
+            return spark.createDataFrame([], report_schema)
+        return spark.read.schema(report_schema).parquet(report_root)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("customer_bucket", bucket).withColumn("batch_id", F.lit(batch_id))
@@ -204,10 +213,23 @@ def customer_report(
         )
         wh = Warehouse(arrived, dims["d_craftsman"], dims["d_customer"], dims["d_product"])
         lines = sale_lines(wh, arrived.join(touched, "customer_id", "left_semi"))
-        rows = assemble_report(lines, customers(wh)).withColumn("id", F.lit(None).cast("long"))
-        kept = report.read().join(touched, "customer_id", "left_anti")
-        report.write(cast_to_report_schema(kept.unionByName(rows)))
+        rows = cast_to_report_schema(assemble_report(lines, customers(wh)), with_id=False)
+        kept = (
+            stored_report()
+            .where(F.col("customer_bucket").isin(buckets))
+            .drop("customer_bucket")
+            .join(touched, "customer_id", "left_anti")
+        )
+        work = WorkArea(spark, root)
+        staged = work.keep(kept.unionByName(rows).withColumn("customer_bucket", bucket), "report-buckets")
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("customer_bucket")
+            .parquet(report_root)
+        )
+        work.clear()
 
     facts = read_stream(spark, folder, "f_order", facts_schema, files_per_batch)
     _drain(facts.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")
-    return report.read().drop("id")
+    return stored_report().drop("customer_bucket")
