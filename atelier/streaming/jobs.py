@@ -222,8 +222,11 @@ def customer_report(
         )
         work = WorkArea(spark, root)
         staged = work.keep(kept.unionByName(rows).withColumn("customer_bucket", bucket), "report-buckets")
+        # Report rows are aggregates (a customer has one row per month), so
+        # one writer per bucket is safe even for the busiest customer.
         (
-            staged.write.mode("overwrite")
+            staged.repartition("customer_bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("customer_bucket")
             .parquet(report_root)
