@@ -51,3 +51,21 @@ def test_report_reconciles_with_the_star_join(spark, mid_dir):
     rows = jobs.report_reconciliation(spark, mid_dir)
     assert rows.count() > 0
     assert rows.where(~F.col("matches")).count() == 0
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(0, 3), st.sampled_from(["b", "B", "a", "é", None])), min_size=1, max_size=50))
+def test_winner_has_most_rows_then_smallest_value_null_last(spark, rows):
+    from atelier.operators.topk import count_by, top_one
+
+    df = spark.createDataFrame(rows, "g int, v string")
+    got = {r.g: (r.v, r.n) for r in top_one(count_by(df, ["g", "v"]), ["g"], "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        counts = {}
+        for rg, v in rows:
+            if rg == g:
+                counts[v] = counts.get(v, 0) + 1
+        best = min(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
+        want[g] = best
+    assert got == want
