@@ -69,3 +69,48 @@ def test_winner_has_most_rows_then_smallest_value_null_last(spark, rows):
         best = min(counts.items(), key=lambda kv: (-kv[1], kv[0] is None, kv[0] or ""))
         want[g] = best
     assert got == want
+
+
+NAMES = st.sampled_from(["ann", "bob", None])
+EMAILS = st.sampled_from(["a@x", "A@x", None])
+ADDRESSES = st.sampled_from(["north", "south", None])
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(NAMES, EMAILS, ADDRESSES), max_size=8),
+    st.lists(st.tuples(NAMES, EMAILS, ADDRESSES), min_size=1, max_size=8),
+)
+def test_upsert_follows_the_merge_rules(spark, target_rows, candidate_rows):
+    import datetime as dt
+
+    from atelier.operators.merge import merge_dimension
+
+    old_ts, run_ts = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    # Made-up people for the test.
+    target = spark.createDataFrame(
+        [(i + 1, n, e, a, old_ts) for i, (n, e, a) in enumerate(target_rows)],
+        "id long, name string, email string, address string, load_dttm timestamp_ntz",
+    )
+    candidates = spark.createDataFrame(
+        [(n, e, a) for n, e, a in candidate_rows if n is not None and e is not None],
+        "name string, email string, address string",
+    ).distinct()
+    result = merge_dimension(target, candidates, ["name", "email"], ["address"], "id", run_ts).table
+    got = {r.id: (r.name, r.email, r.address, r.load_dttm) for r in result.collect()}
+
+    picked = {}
+    for n, e, a in sorted({c for c in candidate_rows if c[0] is not None and c[1] is not None},
+                          key=lambda c: (c[0], c[1], c[2] is not None, c[2] or "")):
+        picked.setdefault((n, e), a)
+    for i, (n, e, a) in enumerate(target_rows):
+        row = got[i + 1]
+        if (n, e) in picked:
+            assert row == (n, e, picked[(n, e)], run_ts)
+        else:
+            assert row == (n, e, a, old_ts)
+    stored_keys = {(n, e) for n, e, _ in target_rows if n is not None and e is not None}
+    new = {k: v for k, v in got.items() if k > len(target_rows)}
+    assert sorted((r[0], r[1]) for r in new.values()) == sorted(set(picked) - stored_keys)
+    assert all(r[3] == run_ts and r[2] == picked[(r[0], r[1])] for r in new.values())
+    assert sorted(new) == list(range(len(target_rows) + 1, len(target_rows) + 1 + len(new)))
