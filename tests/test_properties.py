@@ -114,3 +114,40 @@ def test_upsert_follows_the_merge_rules(spark, target_rows, candidate_rows):
     assert sorted((r[0], r[1]) for r in new.values()) == sorted(set(picked) - stored_keys)
     assert all(r[3] == run_ts and r[2] == picked[(r[0], r[1])] for r in new.values())
     assert sorted(new) == list(range(len(target_rows) + 1, len(target_rows) + 1 + len(new)))
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["done", "created", None])), max_size=6),
+    st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["done", "delivery", None]), st.integers(1, 3)),
+             min_size=1, max_size=8),
+)
+def test_fact_merge_inserts_every_unmatched_candidate(spark, target_rows, candidate_rows):
+    import datetime as dt
+    from collections import Counter
+
+    from atelier.operators.merge import merge_facts
+
+    old_ts, run_ts = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    target = spark.createDataFrame(
+        [(i + 10, k, s, old_ts) for i, (k, s) in enumerate(target_rows)],
+        "order_id long, k long, status string, load_dttm timestamp_ntz",
+    )
+    candidates = spark.createDataFrame(candidate_rows, "k long, status string, src long")
+    result = merge_facts(target, candidates, ["k"], ["status"], "order_id", run_ts, order_extra=["src"]).table
+    rows = result.collect()
+
+    picked = {}
+    for k, s, _ in sorted(candidate_rows, key=lambda c: (c[0], c[1] is not None, c[1] or "")):
+        picked.setdefault(k, s)
+    stored_keys = {k for k, _ in target_rows}
+    target_ids = set(range(10, 10 + len(target_rows)))
+    old = {r.order_id: r for r in rows if r.order_id in target_ids}
+    for i, (k, s) in enumerate(target_rows):
+        r = old[i + 10]
+        assert (r.k, r.status, r.load_dttm) == ((k, picked[k], run_ts) if k in picked else (k, s, old_ts))
+    new = [r for r in rows if r.order_id not in target_ids]
+    want = Counter((k, s) for k, s, _ in candidate_rows if k not in stored_keys)
+    assert Counter((r.k, r.status) for r in new) == want
+    start = 9 + len(target_rows) if target_rows else 0
+    assert sorted(r.order_id for r in new) == list(range(start + 1, start + 1 + len(new)))
