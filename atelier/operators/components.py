@@ -1,66 +1,79 @@
-"""Connected components of rows linked by shared keys.
-
-Rows are linked when they share the value of a linking key (for example a
-normalised email). Components are found by minimum-label propagation on
-the bipartite graph of rows and key values: every round, each key value
-takes the smallest label among its rows and each row the smallest label
-among its key values. All steps are aggregates and equi-joins, so a key
-shared by a huge number of rows is combined map-side and never becomes one
-task's list of rows, and no pairs of rows are formed. Each round's labels
-are written to shared storage to keep the lineage short; the loop ends when a round
-changes no label (at most the component diameter plus one rounds).
+"""Connected components of linked rows.
+
+Components are found by alternating two star operations on the list of links.
+In the first, every node hands its larger neighbours the smallest node it
+knows; in the second, every node hands its smaller neighbours that node. Each
+step keeps the components as they are and at least halves long chains, so the
+links become stars around each component's smallest id after a number of
+steps that grows with the logarithm of the longest chain. The loop has no
+limit: it ends when a step changes no link.
+
+All steps are aggregates and equi-joins. A node with very many links is
+combined map-side and never becomes one task's list of rows. Each step's links are written
+to shared storage, so a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _larger_neighbours(links: DataFrame) -> DataFrame:
+    """Point every node's larger neighbours at the smallest node it knows."""
+    both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _smaller_neighbours(links: DataFrame) -> DataFrame:
+    """Point every node and its smaller neighbours at the smallest of them."""
+    least = links.groupBy("u").agg(F.min("v").alias("m"))
+    moved = links.join(least, "u").where(F.col("v") > F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return moved.unionByName(least.select("u", F.col("m").alias("v"))).distinct()
+
+
+def components_of_links(links: DataFrame, keep: Keep) -> DataFrame:
+    """(id, component) of every id that occurs in ``links`` (columns a, b).
+
+    The component is the smallest id reachable. NULL ends and links of a row
+    to itself are ignored. ``keep`` materialises a DataFrame in shared storage.
+    """
+    state = keep(
+        links.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+    )
+    mark = None
+    while True:
+        found = state.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if tuple(found) == mark:
+            return state.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
+                state.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+            )
+        mark = tuple(found)
+        state = keep(_smaller_neighbours(_larger_neighbours(state)))
+
 
-def connected_components(
-    rows: DataFrame, id_col: str, link_keys: list[list[str]], keep, max_rounds: int = 200
-) -> DataFrame:
+def connected_components(rows: DataFrame, id_col: str, link_keys: list[list[str]], keep: Keep) -> DataFrame:
     """Label every row with the smallest ``id_col`` of its component.
 
     ``rows`` has one row per id; each entry of ``link_keys`` is a list of
-    columns whose equal, all-non-NULL values link two rows. ``keep``
-    (DataFrame -> DataFrame) materialises each round's labels in shared
-    storage. Returns (id_col, component).
+    columns whose equal, all-non-NULL values link two rows. Returns
+    (id_col, component).
     """
-    memberships = []
-    for i, cols in enumerate(link_keys):
-        complete = F.lit(True)
-        for c in cols:
-            complete = complete & F.col(c).isNotNull()
-        memberships.append(
-            rows.where(complete)
-            .select(id_col, F.to_json(F.struct(*cols)).alias("_key"))
-            .withColumn("_kind", F.lit(i))
-        )
-    member = memberships[0]
-    for m in memberships[1:]:
-        member = member.unionByName(m)
-    member = keep(member)
-
-    labels = keep(rows.select(id_col, F.col(id_col).alias("component")))
-    for _ in range(max_rounds):
-        key_min = (
-            member.join(labels, id_col)
-            .groupBy("_kind", "_key")
-            .agg(F.min("component").alias("_kmin"))
-        )
-        offered = member.join(key_min, ["_kind", "_key"]).groupBy(id_col).agg(F.min("_kmin").alias("_offer"))
-        updated = labels.join(offered, id_col, "left").select(
-            id_col,
-            F.least(F.col("component"), F.coalesce(F.col("_offer"), F.col("component"))).alias("component"),
-            (F.col("_offer") < F.col("component")).alias("_moved"),
-        )
-        updated = keep(updated)
-        moved = updated.where(F.col("_moved")).limit(1).count()
-        labels = updated.drop("_moved")
-        if not moved:
-            break
-    return labels
+    links = None
+    for cols in link_keys:
+        keyed = rows.dropna(subset=cols).select(F.col(id_col).alias("a"), *cols)
+        first = keyed.groupBy(*cols).agg(F.min("a").alias("b"))
+        found = keyed.join(first, cols).select("a", "b")
+        links = found if links is None else links.unionByName(found)
+    labels = components_of_links(links, keep).withColumnRenamed("id", id_col)
+    return rows.join(labels, id_col, "left").select(id_col, F.coalesce("component", id_col).alias("component"))
 
 
 def component_sizes(labels: DataFrame, id_col: str) -> DataFrame:

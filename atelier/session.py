@@ -12,7 +12,10 @@ executors; a machine-local temporary folder would be lost with its executor.
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -87,3 +90,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, for jobs whose tasks import it.
+
+    Done once per Spark application; executors need no installed copy.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_atelier_shipped", False):
+        return
+    package = Path(__file__).parent
+    archive = Path(tempfile.mkdtemp(prefix="atelier-")) / "atelier_package"
+    context.addPyFile(shutil.make_archive(str(archive), "zip", package.parent, package.name))
+    context._atelier_shipped = True
