@@ -7,15 +7,16 @@ small:
 
 * Under one order of all n-grams, two sets of similarity t or more share one
   of their first ``n - ceil(t n) + 1`` n-grams. Only those columns enter the
-  product. The order is by hash, with the most frequent n-grams last, so that
-  passages which many documents share seldom enter it.
+  product. Long n-grams come first, since unrelated texts seldom share them,
+  and the most frequent ones last, so that passages which many documents
+  share seldom enter the product.
 * Sets whose sizes differ by more than the factor t can't be similar.
 * A pair sharing c of these columns shares ``c + max(n - first)`` at most;
   pairs below the overlap that their sizes ask for go before the full count.
 
 Documents with equal sets are one row of the matrix. Near copies are compared
 through anchors (see ``linking``), so a group of n copies needs about n
-comparisons. Hashes have 64 bits; sets are equal if 128 bits of digest and
+comparisons. An n-gram is its length and 56 bits of hash; sets are equal if 128 bits of digest and
 their sizes are.
 """
 
@@ -42,6 +43,11 @@ def _first(n: np.ndarray | int, percent: int):
     return n - (n * percent + 99) // 100 + 1
 
 
+def _keys(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Hashes of n-grams that sort by falling length in bytes."""
+    return (np.uint64(255) - np.minimum(lengths, 255).astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int, pick: Callable[[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
     odd = mix(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     for batch in batches:
@@ -51,13 +57,14 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, pick: Callable[[np.ndarr
             grams = np.zeros(max(len(w) - size + 1, 0), np.uint64)
             for k in range(size):
                 grams += w[k : k + len(grams)] * odd[k]
-            grams = mix(grams)
+            grams = _keys(mix(grams), ends[size - 1 :] - starts[: len(grams)])
             lists, digests = [], []
             for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                 if b - a >= size:
                     found = np.unique(grams[a : b - size + 1])
                 elif b > a:
-                    found = mix(np.atleast_1d((w[a:b] * odd[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a)))
+                    whole = np.atleast_1d((w[a:b] * odd[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a))
+                    found = _keys(mix(whole), ends[b - 1 : b] - starts[a : a + 1])
                 else:
                     found = w[:0]
                 digests.append((len(found), mix(found).sum(dtype=np.uint64), mix(~found).sum(dtype=np.uint64)))
