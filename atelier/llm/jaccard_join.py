@@ -119,7 +119,7 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
             found = np.concatenate([found[~last], found[last]])
         return found[: _first(len(found), percent)] if len(found) else found
 
-    columns = shingle_sets(docs, size, leading).select("doc_id", "n_shingles", "shingles")
+    columns = keep(shingle_sets(docs, size, leading).select("doc_id", "n_shingles", "shingles"))
     postings = keep(
         shared_postings(
             columns.join(kept, columns.doc_id == kept.id, "left_semi").select(
@@ -131,8 +131,11 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
     whole = keep(shingle_sets(candidates, size).select("doc_id", "n_shingles", "shingles"))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        one = whole.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("x"))
-        two = whole.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("shingles").alias("y"))
+        pairs = keep(pairs)
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        sets = keep(whole.join(ids, "doc_id", "left_semi"))
+        one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("x"))
+        two = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("shingles").alias("y"))
         asked = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent) - 1e-6)
         beyond = F.floor(F.greatest("n", "m") * percent / 100 + 1)
         overlap = F.size(F.array_intersect("x", "y"))

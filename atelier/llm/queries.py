@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
-from atelier.llm import jaccard_join
+from atelier.llm import byte_pairs, chunk_dedup, jaccard_join
 from atelier.session import scratch_path
 from atelier.sources.tables import WorkArea, read_table
 
@@ -17,3 +20,20 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents sharing nine tenths of their three-word sequences."""
     docs = read_table(spark, data_dir, "documents")
     return jaccard_join.similar_documents(docs, _area(spark).keep, size=3, percent=90)
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with the same text up to white space."""
+    docs = read_table(spark, data_dir, "documents")
+    return chunk_dedup.equal_documents(docs, _area(spark).keep).drop("recipe")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts and digests of each document's token ids and decoded text."""
+    docs = read_table(spark, data_dir, "documents")
+    return byte_pairs.token_ids(docs, rank_file(tokenizer_dir), with_ids=False)
+
+
+def rank_file(tokenizer_dir: str | None = None) -> bytes:
+    """The byte-level vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
+    return (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
