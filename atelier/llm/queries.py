@@ -6,8 +6,9 @@ import os
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from atelier.llm import byte_pairs, chunk_dedup, jaccard_join
+from atelier.llm import byte_pairs, chunk_dedup, jaccard_join, mixing, toxicity, vector_search
 from atelier.session import scratch_path
 from atelier.sources.tables import WorkArea, read_table
 
@@ -37,3 +38,29 @@ def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
 def rank_file(tokenizer_dir: str | None = None) -> bytes:
     """The byte-level vocabulary in ``tokenizer_dir``, by default the folder that TOKENIZER_DIR names."""
     return (Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken").read_bytes()
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from those labelled toxic outside the held-out fourth."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    model = toxicity.train_on_labels(docs, labels, _area(spark).keep)
+    return toxicity.score(docs.select("doc_id", "text"), model).select(
+        "doc_id",
+        toxicity.held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are read in which pass, when small sources get up to two passes."""
+    docs = read_table(spark, data_dir, "documents")
+    passes = _area(spark).keep(mixing.source_passes(docs, repeats=2.0))
+    return mixing.mix_sources(docs, passes).select("doc_id", "source", "pass", "turn")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    found = vector_search.nearest_vectors(vectors.where("id % 20 = 0"), vectors, k=20)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")

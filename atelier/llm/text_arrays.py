@@ -74,9 +74,9 @@ def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values:
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, ends, first word of each row and the end) of white-space separated words."""
-    inside = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, gap: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, first word of each row and the end) of the runs of bytes not in ``gap``."""
+    inside = ~gap[data]
     before = np.zeros(len(data), bool)
     before[1:] = inside[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
