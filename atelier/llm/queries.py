@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import byte_pairs, chunk_dedup, jaccard_join, mixing, toxicity, vector_search
+from atelier.llm import byte_pairs, chunk_dedup, jaccard_join, line_dedup, mixing, toxicity, vector_search
 from atelier.session import scratch_path
 from atelier.sources.tables import WorkArea, read_table
 
@@ -64,3 +64,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = vector_search.nearest_vectors(vectors.where("id % 20 = 0"), vectors, k=20)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier one has, alike or nearly so."""
+    docs = read_table(spark, data_dir, "documents")
+    return line_dedup.without_repeated_lines(docs, _area(spark).keep).select("doc_id", "text", "removed_lines")
