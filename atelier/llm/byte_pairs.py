@@ -140,8 +140,7 @@ class BytePairs:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many each text has."""
-        if len(self.seen) > REMEMBERED:
-            self.seen, self.ids, self.starts = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.forget()
         split = [self.split.findall(t) for t in texts]
         new = list({p for pieces in split for p in pieces if p not in self.seen})
         if new:
@@ -153,15 +152,23 @@ class BytePairs:
         total = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
         return ids, np.diff(total)
 
-    def piece_counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Per piece of a text: its number of characters and of tokens."""
-        pieces = self.split.findall(text)
+    def forget(self) -> None:
+        """Start anew when too many pieces are remembered."""
+        if len(self.seen) > REMEMBERED:
+            self.seen, self.ids, self.starts = {}, np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def counts(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of characters and of tokens of each piece."""
         new = list({p for p in pieces if p not in self.seen})
         if new:
             self._learn(new)
         at = np.fromiter((self.seen[p] for p in pieces), np.int64, len(pieces))
         return np.fromiter(map(len, pieces), np.int64, len(pieces)), self.starts[at + 1] - self.starts[at]
 
+    def piece_counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Number of characters and of tokens of each piece of a text."""
+        return self.counts(self.split.findall(text))
+
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of the tokens ``ids``, end to end."""
         return self.token_bytes[_ranges(self.token_starts[ids], self.token_lengths[ids])]

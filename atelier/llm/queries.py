@@ -8,7 +8,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atelier.llm import byte_pairs, chunk_dedup, jaccard_join, line_dedup, mixing, toxicity, vector_search
+from atelier.llm import (
+    byte_pairs,
+    chunk_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    personal_data,
+    suffix_dedup,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from atelier.session import scratch_path
 from atelier.sources.tables import WorkArea, read_table
 
@@ -70,3 +81,25 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     """Every document without the lines that an earlier one has, alike or nearly so."""
     docs = read_table(spark, data_dir, "documents")
     return line_dedup.without_repeated_lines(docs, _area(spark).keep).select("doc_id", "text", "removed_lines")
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str, key: bytes = b"surrogates") -> DataFrame:
+    """Every document with personal data and secrets replaced; give a key of your own to keep them private."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return personal_data.replace_personal_data(docs, key, _area(spark).keep)
+
+
+def token_counts_after_masking(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of each document before and after its personal data is masked by its kind."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def masks(text: str) -> list[token_counts.Edit]:
+        return [(start, end, f"[{kind}]") for kind, start, end in personal_data.find(text)]
+
+    return token_counts.counts_after_edits(docs, masks, rank_file(tokenizer_dir))
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is left without 50-byte strings that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents")
+    return suffix_dedup.without_repeated_passages(docs, _area(spark).keep).drop("kept")
