@@ -57,14 +57,15 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int, pick: Callable[[np.ndarr
             grams = np.zeros(max(len(w) - size + 1, 0), np.uint64)
             for k in range(size):
                 grams += w[k : k + len(grams)] * odd[k]
-            grams = _keys(mix(grams), ends[size - 1 :] - starts[: len(grams)])
+            letters = np.concatenate([[0], np.cumsum(ends - starts)])  # white space doesn't count
+            grams = _keys(mix(grams), letters[size:] - letters[: len(grams)])
             lists, digests = [], []
             for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
                 if b - a >= size:
                     found = np.unique(grams[a : b - size + 1])
                 elif b > a:
                     whole = np.atleast_1d((w[a:b] * odd[: b - a]).sum(dtype=np.uint64) + np.uint64(b - a))
-                    found = _keys(mix(whole), ends[b - 1 : b] - starts[a : a + 1])
+                    found = _keys(mix(whole), letters[b : b + 1] - letters[a : a + 1])
                 else:
                     found = w[:0]
                 digests.append((len(found), mix(found).sum(dtype=np.uint64), mix(~found).sum(dtype=np.uint64)))

@@ -99,7 +99,7 @@ def source_passes(
         .withColumn("exact", exact + 1e-9)
         .withColumn("passes", F.floor("exact").cast("int"))
         .withColumn("rest", (F.col("exact") - F.col("passes")) * F.col("tokens"))
-        .withColumn("within", F.filter("ends", lambda e: e.upto <= F.col("rest")))
+        .withColumn("within", F.filter("ends", lambda e: (e.upto > 0) & (e.upto <= F.col("rest"))))
         .withColumn("blocks", F.when(F.size("within") > 0, F.array_max(F.transform("within", lambda e: e.block)) + 1).otherwise(0))
         .select("source", "tokens", "exponent", "weight", "passes", "blocks")
     )
