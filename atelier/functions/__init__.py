@@ -14,7 +14,6 @@ from atelier.functions.keys import joined_key_text, null_parts, stable_hash
 from atelier.functions.money import (
     commission,
     mean_money,
-    round_half_away,
 )
 from atelier.functions.status import (
     KNOWN_STATUSES,
@@ -34,6 +33,5 @@ __all__ = [
     "months_between_periods",
     "null_parts",
     "report_period",
-    "round_half_away",
     "stable_hash",
 ]

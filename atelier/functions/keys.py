@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +40,17 @@ def null_parts(cols: list[str]) -> Column:
     return F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
 
 
+@lru_cache(maxsize=1)
+def _folded_letters() -> tuple[str, str]:
+    """Lower-case letters whose simple case folding is another letter, and that letter."""
+    letters = [c for c in map(chr, range(0x110000)) if c == c.lower() and len(c.casefold()) == 1 and c.casefold() != c]
+    return "".join(letters), "".join(c.casefold() for c in letters)
+
+
 def normalized_email(email) -> Column:
-    """An email without leading or trailing white space, lower-cased.
+    """An email without leading or trailing white space, with case folded.
 
     White space is Unicode white space, not only ASCII blanks.
     """
     stripped = F.regexp_replace(_col(email), r"(?U)^\s+|\s+$", "")
-    return F.lower(stripped)
+    return F.translate(F.lower(stripped), *_folded_letters())

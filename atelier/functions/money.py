@@ -21,11 +21,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def round_half_away(value, scale: int = 0) -> Column:
-    """Round a decimal half away from zero to ``scale`` places."""
-    return F.round(_col(value), scale)
-
-
 def commission(money, rate: Decimal = COMMISSION_RATE) -> Column:
     """Platform commission on a money total, rounded once to whole units.
 
@@ -41,15 +36,12 @@ def mean_money(total, count, scale: int = 2) -> Column:
     ``total`` is a decimal with at most ``scale`` places. The quotient is
     taken on integer units of ``10**-scale`` with an explicit remainder, so
     it is exact for any group size; a decimal division first rounds to six
-    places and would then round a second time. Totals too large for 64-bit
-    units raise an overflow error under ANSI mode.
+    places and would then round a second time. Totals may have 31 digits.
     """
-    units = (_col(total) * F.lit(10**scale)).cast("long")
-    n = _col(count).cast("long")
+    units = (_col(total) * F.lit(10**scale)).cast("decimal(31,0)")
+    n = _col(count).cast("decimal(20,0)")
     remainder = units % n
-    truncated = ((units - remainder).cast("decimal(20,0)") / n.cast("decimal(20,0)")).cast(
-        "decimal(20,0)"
-    )
+    truncated = ((units - remainder) / n).cast("decimal(31,0)")
     away = F.when(F.abs(remainder) * 2 >= n, F.when(units < 0, -1).otherwise(1)).otherwise(0)
-    rounded = truncated + away.cast("decimal(20,0)")
+    rounded = truncated + away.cast("decimal(1,0)")
     return (rounded / F.lit(10**scale)).cast(f"decimal(38,{scale})")

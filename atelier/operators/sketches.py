@@ -6,17 +6,13 @@
   mode, so small counts come out exact after rounding.
 * ``median_estimate``: ``percentile_approx`` returns an actual value whose
   rank is within ``n / accuracy`` of the median's.
-* ``heavy_hitters``: mergeable Misra-Gries summaries. Each partition keeps at
-  most ``counters`` counts (vectorised with pandas over Arrow batches), the
-  summaries are merged and reduced once more; every estimate undercounts by
-  at most ``N / (counters + 1)``.
+* ``heavy_hitters``: a mergeable frequent-items summary (``approx_top_k``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def distinct_estimate(col: str, lg_k: int = 16) -> Column:
@@ -29,49 +25,16 @@ def median_estimate(col: str, accuracy: int = 10_000) -> Column:
     return F.percentile_approx(F.col(col), 0.5, accuracy)
 
 
-def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, counters: int = 4000) -> DataFrame:
+def heavy_hitters(df: DataFrame, key: str, min_share: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows, with estimated counts.
 
-    Every key at or above the share is returned; no key holding less than
-    ``min_share - 1 / (counters + 1)`` is. Estimates are never above the
-    true count and at most ``N / (counters + 1)`` below it.
+    Every key at or above the share is returned. The summary keeps
+    ``counters`` counts, and its error is a few ``N / counters``.
     """
-    key_type = df.schema[key].dataType
-    summary_schema = T.StructType(
-        [T.StructField(key, key_type), T.StructField("n", T.LongType())]
-    )
-
-    # Self-contained, so that it ships to the Python workers by value.
-    def summarise(batches):
-        import pandas as pd
-
-        def reduce_to(counts):
-            if len(counts) <= counters:
-                return counts
-            threshold = counts.nlargest(counters + 1).iloc[-1]
-            reduced = counts - threshold
-            return reduced[reduced > 0]
-
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            part = batch[key].value_counts(dropna=True)
-            counts = counts.add(part, fill_value=0).astype("int64")
-            if len(counts) > 2 * counters:
-                counts = reduce_to(counts)
-        counts = reduce_to(counts)
-        yield pd.DataFrame({key: counts.index, "n": counts.values.astype("int64")})
-
-    total = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    per_partition = df.select(key).mapInPandas(summarise, summary_schema)
-    merged = per_partition.groupBy(key).agg(F.sum("n").alias("n"))
-    # The merged summary holds at most counters x partitions rows; one more
-    # reduction keeps the same error bound.
-    cut = merged.orderBy(F.desc("n")).limit(counters + 1).agg(
-        F.count(F.lit(1)).alias("size"), F.min("n").alias("smallest")
-    ).first()
-    threshold = cut["smallest"] if cut["size"] > counters else 0
-    error = total / (counters + 1)
-    estimates = merged.select(key, (F.col("n") - F.lit(threshold)).cast("double").alias("estimate"))
-    return estimates.where(F.col("estimate") >= F.lit(min_share * total - error)).withColumn(
-        "total", F.lit(total)
+    most = min(int(1 / min_share) + 1, counters)
+    found = df.agg(F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(`{key}`, {most}, {counters})").alias("top"))
+    return (
+        found.select("total", F.inline("top"))
+        .where(F.col("item").isNotNull() & (F.col("count") >= F.lit(min_share) * F.col("total")))
+        .select(F.col("item").alias(key), F.col("count").cast("double").alias("estimate"), "total")
     )

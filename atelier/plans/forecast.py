@@ -1,8 +1,8 @@
 """Forecast of monthly gross spend and commission per product type.
 
-For each product type the monthly gross of the trailing ``window`` complete
-months is fitted with a least-squares line (closed form from sums, so the
-fit is one aggregate per type), and the line is extended ``horizon`` months
+For each product type the monthly gross of all months of the history is
+fitted with a least-squares line (closed form from sums, so the fit is one
+aggregate per type), and the line is extended ``horizon`` months
 past the last month. Forecasts are floored at zero; the commission is the
 platform's rate applied to the forecast gross, rounded once.
 
@@ -40,22 +40,23 @@ def monthly_gross(wh: Warehouse, last_period: str | None = None) -> DataFrame:
 
 
 def forecast_monthly_money(
-    wh: Warehouse, horizon: int = 3, window: int = 12, last_period: str | None = None
+    wh: Warehouse, horizon: int = 3, last_period: str | None = None
 ) -> DataFrame:
     """Forecast gross and commission per product type for the next months."""
     monthly = monthly_gross(wh, last_period).withColumn("_t", _month_index(F.col("report_period")))
-    last = monthly.agg(F.max("_t")).first()[0]
-    recent = monthly.where(F.col("_t") > F.lit(last - window)).withColumn(
+    first, last = monthly.agg(F.min("_t"), F.max("_t")).first()
+    months = last - first + 1 if last is not None else 1
+    history = monthly.withColumn(
         "_x", (F.col("_t") - F.lit(last)).cast("double")
     ).withColumn("_y", F.col("gross").cast("double"))
     # Months without orders count as zero gross: the fit runs over the full
-    # window, so sums over x use all window months, not only present ones.
-    xs = [float(i) for i in range(-window + 1, 1)]
-    n, sx, sxx = float(window), sum(xs), sum(x * x for x in xs)
-    fit = recent.groupBy("product_type").agg(
+    # history, so sums over x use all its months, not only present ones.
+    xs = [float(i) for i in range(-months + 1, 1)]
+    n, sx, sxx = float(months), sum(xs), sum(x * x for x in xs)
+    fit = history.groupBy("product_type").agg(
         F.sum("_y").alias("sy"), F.sum(F.col("_x") * F.col("_y")).alias("sxy")
     )
-    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
+    slope = (F.lit(n) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx or 1.0)
     intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(n)
     steps = F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step")
     ahead = fit.select("product_type", slope.alias("slope"), intercept.alias("intercept"), steps)

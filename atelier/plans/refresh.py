@@ -269,7 +269,9 @@ def refresh_report(
     logged = log.agg(F.max("load_dttm").alias("mark"), F.max("id").alias("max_id")).first()
     mark = _as_datetime(logged["mark"] or FLOOR_MARK)
     stats = prior.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
-    full = mark == _as_datetime(FLOOR_MARK) or stats["rows"] == 0
+    if stats["rows"] == 0:
+        mark = _as_datetime(FLOOR_MARK)  # an emptied report is built anew, whatever the log says
+    full = mark == _as_datetime(FLOOR_MARK)
 
     work = WorkArea(spark, state.report.root)
     lines = history_lines(wh, None if full else candidate_customers(wh, mark))

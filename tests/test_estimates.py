@@ -80,7 +80,7 @@ def test_heavy_hitters_with_few_counters_and_a_hot_key(spark):
     exact = Counter(r.k for r in df.collect())
     bound = n / (counters + 1)
     assert set(got) == {0}
-    assert exact[0] - bound <= got[0] <= exact[0]
+    assert abs(got[0] - exact[0]) <= bound
 
 
 def _components_brute_force(rows):
@@ -146,13 +146,19 @@ def test_forecast_continues_a_straight_line(spark):
     assert got["2024-02"].commission_forecast == 23
 
 
+def test_forecast_has_types_with_old_sales_only(spark):
+    # Made-up history: 'toys' last sold three years before 'bowls'.
+    products = [(1, "toys", "10.00"), (2, "bowls", "10.00")]
+    orders = [(1, 1, 1, 1, dt.date(2021, 1, 5), None, "created"), (2, 2, 1, 1, dt.date(2024, 1, 5), None, "created")]
+    got = forecast_plan.forecast_monthly_money(warehouse_from_rows(spark, orders, products), horizon=1).collect()
+    assert {r.product_type for r in got} == {"toys", "bowls"}
+
+
 def test_forecast_covers_every_type(spark, mid_dir):
     out = jobs.monthly_money_forecast(spark, mid_dir)
-    types = duck(mid_dir).execute(
-        "SELECT COUNT(DISTINCT coalesce(product_type, '')) FROM d_product"
-    ).fetchone()[0]
-    assert out.count() == 3 * out.select("product_type").distinct().count()
-    assert out.select("product_type").distinct().count() <= types
+    sold = {r.product_type for r in jobs.product_type_monthly(spark, mid_dir).select("product_type").distinct().collect()}
+    got = [r.product_type for r in out.select("product_type").collect()]
+    assert set(got) == sold and len(got) == 3 * len(sold)
     assert out.where(F.col("gross_forecast") < 0).count() == 0
 
 

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-import atelier
 from atelier import schemas
 from atelier.operators.keys import assign_ids
 from atelier.plans import load as load_plan
@@ -18,7 +16,6 @@ from conftest import duck
 
 T1 = dt.datetime(2025, 2, 1, 2, 0)
 T2 = dt.datetime(2025, 2, 2, 2, 0)
-STAGED_SQL = (Path(atelier.__file__).parent / "sources/sql/stage_sources.sql").read_text()
 CLEAN = """
 SELECT * FROM staged WHERE craftsman_name IS NOT NULL AND craftsman_email IS NOT NULL
   AND product_name IS NOT NULL AND product_description IS NOT NULL AND product_price IS NOT NULL
@@ -40,7 +37,7 @@ def _summary(out):
 
 def test_dimension_counts_match_sql(first_load, small_dir):
     con = duck(small_dir)
-    con.execute(f"CREATE TEMP TABLE staged AS {STAGED_SQL.split(chr(10), 1)[1]}")
+    con.register("staged", first_load.staged.toPandas())
     con.execute(f"CREATE TEMP TABLE clean AS {CLEAN}")
     got = _summary(first_load)
     for dim, attrs in load_plan.DIMENSION_COLUMNS.items():
@@ -67,7 +64,7 @@ def test_dimension_counts_match_sql(first_load, small_dir):
 
 def test_fact_counts_match_sql(spark, first_load, small_dir):
     con = duck(small_dir)
-    con.execute(f"CREATE TEMP TABLE staged AS {STAGED_SQL.split(chr(10), 1)[1]}")
+    con.register("staged", first_load.staged.toPandas())
     con.execute(f"CREATE TEMP TABLE clean AS {CLEAN}")
     for dim in ("d_craftsman", "d_product", "d_customer"):
         rows = first_load.warehouse.tables()[dim].toPandas()

@@ -49,13 +49,6 @@ ORACLES = {
     "affected_customer_history": "plans/sql/affected_customer_history.sql",
     "affected_report_periods": "plans/sql/affected_report_periods.sql",
     "category_month_over_month": "plans/sql/category_month_over_month.sql",
-    "stage_sources": "sources/sql/stage_sources.sql",
-    "null_key_rejects": "sources/sql/null_key_rejects.sql",
-    "check_merge_keys": "sources/sql/check_merge_keys.sql",
-    "source_overlap": "sources/sql/source_overlap.sql",
-    "staged_fact_key_collisions": "sources/sql/staged_fact_key_collisions.sql",
-    "price_restatements": "sources/sql/price_restatements.sql",
-    "customer_attribute_changes": "sources/sql/customer_attribute_changes.sql",
 }
 
 

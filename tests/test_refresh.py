@@ -60,6 +60,15 @@ def test_incremental_refresh_equals_full_build_and_keeps_ids(spark, small_dir):
     assert result.log.count() == 2
 
 
+def test_emptied_report_is_built_in_full_whatever_the_log_says(spark, small_dir):
+    wh = read_warehouse(spark, small_dir)
+    state = _state(spark)
+    state.reset()
+    state.log.write(spark.createDataFrame([(1, MARK.date())], schemas.LOAD_LOG))
+    result = R.refresh_report(spark, wh, state, NOW)
+    assert _values(result.report) == _values(customer_report(wh))
+
+
 def test_repeat_refresh_changes_nothing(spark, small_dir):
     wh = read_warehouse(spark, small_dir)
     state = _state(spark)
