@@ -149,7 +149,7 @@ def test_forecast_continues_a_straight_line(spark):
 def test_forecast_has_types_with_old_sales_only(spark):
     # Made-up history: 'toys' last sold three years before 'bowls'.
     products = [(1, "toys", "10.00"), (2, "bowls", "10.00")]
-    orders = [(1, 1, 1, 1, dt.date(2021, 1, 5), None, "created"), (2, 2, 1, 1, dt.date(2024, 1, 5), None, "created")]
+    orders = [(1, 1, 1, 1, dt.date(2021, 1, 5), None, "created"), (2, 1, 1, 2, dt.date(2024, 1, 5), None, "created")]
     got = forecast_plan.forecast_monthly_money(warehouse_from_rows(spark, orders, products), horizon=1).collect()
     assert {r.product_type for r in got} == {"toys", "bowls"}
 
