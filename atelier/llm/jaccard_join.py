@@ -128,13 +128,11 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
             )
         )
     )
-    candidates = docs.join(postings.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    whole = keep(shingle_sets(candidates, size).select("doc_id", "n_shingles", "shingles"))
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = keep(pairs)
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = keep(whole.join(ids, "doc_id", "left_semi"))
+        sets = keep(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size).select("doc_id", "n_shingles", "shingles"))
         one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("x"))
         two = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("shingles").alias("y"))
         asked = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent) - 1e-6)
