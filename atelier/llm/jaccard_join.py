@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atelier.llm.linking import link_groups, shared_postings
@@ -129,19 +129,24 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
         )
     )
 
+    def possible(shared: Column) -> Column:
+        asked = F.ceil(F.col("total") * percent / (100 + percent) - 1e-6)
+        return shared + F.floor(F.col("larger") * percent / 100 + 1) >= asked
+
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = keep(pairs)
+        one, two = (columns.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_first")) for c in "ab")
+        counted = pairs.where("shared IS NOT NULL").where(possible(F.col("shared"))).select("a", "b")
+        others = pairs.where("shared IS NULL").join(one, "a").join(two, "b")
+        others = others.where(possible(F.size(F.array_intersect("a_first", "b_first")))).select("a", "b")
+        pairs = keep(counted.unionByName(others).distinct())
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = keep(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size).select("doc_id", "n_shingles", "shingles"))
         one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("x"))
         two = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("shingles").alias("y"))
-        asked = F.ceil((F.col("n") + F.col("m")) * percent / (100 + percent) - 1e-6)
-        beyond = F.floor(F.greatest("n", "m") * percent / 100 + 1)
         overlap = F.size(F.array_intersect("x", "y"))
         return (
             pairs.join(one, "a")
             .join(two, "b")
-            .where(F.col("shared").isNull() | (F.col("shared") + beyond >= asked))
             .where(overlap * 100 >= (F.col("n") + F.col("m") - overlap) * percent)
         )
 

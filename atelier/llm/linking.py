@@ -32,6 +32,14 @@ def _close(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def _distinct_pairs(rows: DataFrame, shared: Column) -> DataFrame:
+    """Each pair once, with its shared keys, the sum of its sizes and the larger size."""
+    total, larger = F.col("one.size") + F.col("two.size"), F.greatest("one.size", "two.size")
+    return rows.groupBy(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).agg(
+        shared.alias("shared"), F.min(total).alias("total"), F.max(larger).alias("larger")
+    )
+
+
 def _spread(postings: DataFrame) -> DataFrame:
     """Per key with several components: its largest one, and its number of rows."""
     by_component = postings.groupBy("key", "component").agg(F.count("id").alias("n"))
@@ -49,9 +57,10 @@ def link_groups(postings: DataFrame, percent: int, verify: Verify, keep: Keep) -
     ``postings`` has columns key, id, size, written to storage and limited to
     shared keys. Similar items share a key, and the smaller has at least
     ``percent`` hundredths of the larger one's size. ``verify`` gets distinct
-    candidate pairs (a, b, shared) and returns those that are similar;
-    ``shared`` is the number of keys in common, or NULL where not all were
-    counted.
+    candidate pairs (a, b, shared, total, larger) and returns those that are
+    similar. ``shared`` is the number of keys in common, or NULL where not all
+    were counted; ``total`` and ``larger`` are the sum and the maximum of both
+    sizes.
     """
     links = labels = None
     still, before = postings.withColumn("component", F.col("id")), None
@@ -61,26 +70,25 @@ def link_groups(postings: DataFrame, percent: int, verify: Verify, keep: Keep) -
         if not left:
             break
         still = keep(still.join(spread, "key"))
+        item = F.struct("id", "size", "component")
         done = left <= 4 * rows or before is not None and left > before // 2
         if done:
-            one = still.where("component != main").select("key", *[F.col(c).alias(f"a_{c}") for c in ("id", "size", "component", "main")])
-            two = still.select("key", *[F.col(c).alias(f"b_{c}") for c in ("id", "size", "component")])
-            pairs = one.join(two, "key").where(
-                (F.col("a_component") != F.col("b_component"))
-                & _close("a_size", "b_size", percent)
-                & ((F.col("b_component") == F.col("a_main")) | (F.col("a_id") < F.col("b_id")))
+            one = still.where("component != main").select("key", "main", item.alias("one"))
+            pairs = one.join(still.select("key", item.alias("two")), "key").where(
+                (F.col("one.component") != F.col("two.component"))
+                & _close("one.size", "two.size", percent)
+                & ((F.col("two.component") == F.col("main")) | (F.col("one.id") < F.col("two.id")))
             )
-            pairs = pairs.groupBy(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).agg(F.count("key").alias("shared"))
+            pairs = _distinct_pairs(pairs, F.count("key"))
         else:
             salt = F.xxhash64("id", F.lit(0 if before is None else before))
-            anchor = still.groupBy("key").agg(F.min(F.struct(salt.alias("h"), "id", "size", "component")).alias("x"))
+            anchor = still.groupBy("key").agg(F.min(F.struct(salt.alias("h"), "id", "size", "component")).alias("two"))
             pairs = (
-                still.join(anchor, "key")
-                .where((F.col("component") != F.col("x.component")) & _close("size", "x.size", percent))
-                .select(F.least("id", "x.id").alias("a"), F.greatest("id", "x.id").alias("b"))
-                .distinct()
-                .withColumn("shared", F.lit(None).cast("long"))
+                still.select("key", item.alias("one"))
+                .join(anchor, "key")
+                .where((F.col("one.component") != F.col("two.component")) & _close("one.size", "two.size", percent))
             )
+            pairs = _distinct_pairs(pairs, F.max(F.lit(None).cast("long")))
         found = verify(pairs).select("a", "b")
         links = keep(found if links is None else links.unionByName(found))
         labels = components_of_links(links, keep)
