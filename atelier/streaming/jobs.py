@@ -16,7 +16,7 @@ backlog; a long-running deployment uses a processing-time trigger instead.
   adds its facts to an arrived-facts table partitioned by customer bucket
   and batch (a replayed batch overwrites its own partitions), recomputes
   the customers it touched from their full arrived history, reading only
-  their buckets, and rewrites only those buckets of the report.
+  their buckets, and writes a new version of only those report buckets.
 """
 
 from __future__ import annotations
@@ -78,10 +78,7 @@ class StreamRun:
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
-    try:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    except Exception:
-        pass
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
 
 def _drain(writer, checkpoint: str, available_now: bool = True):
@@ -163,22 +160,23 @@ def dedup_rows(spark: SparkSession, folder: str, root: str, files_per_batch: int
     return spark.read.schema(schemas.WIDE).parquet(out)
 
 
-ARRIVED_BUCKETS = 64
-
-
 def customer_report(
-    spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, root: str, files_per_batch: int | None = None, buckets: int = 64
 ) -> DataFrame:
     """The monthly customer report, kept current as fact rows arrive.
 
     Arrived facts are stored partitioned by a hash bucket of customer_id
     and by batch; a replayed batch overwrites exactly its own partitions,
-    so it is never counted twice. The report is partitioned by the same
-    bucket, and a batch rewrites only the buckets of the customers it
-    touched: their rows are recomputed from all arrived facts of those
-    buckets, staged in a work area and then swapped in with a dynamic
-    partition overwrite, which never reads the partitions it replaces. A
-    replayed batch recomputes the same buckets and converges.
+    so it is never counted twice. The report is partitioned in the same way.
+    A batch writes the buckets of the customers it touched under its own id:
+    their rows are recomputed from all arrived facts, and the other customers'
+    rows come from the bucket's latest earlier batch. Nothing that a replay
+    needs is replaced, so the job can stop at any point, also while buckets
+    are written. Versions that this run wrote and replaced go once the batch
+    that replaced them is committed.
+
+    ``buckets`` should grow with the data; a ``root`` keeps the number it
+    was started with.
     """
     dims = {
         name: spark.read.schema(schemas.WAREHOUSE_SCHEMAS[name]).parquet(table_path(folder, name))
@@ -187,16 +185,26 @@ def customer_report(
     facts_schema = schemas.WAREHOUSE_SCHEMAS["f_order"]
     arrived_root = f"{root}/arrived_facts"
     report_root = f"{root}/customer_report"
-    report_schema = T.StructType(schemas.REPORT.fields[1:] + [T.StructField("customer_bucket", T.IntegerType())])
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(ARRIVED_BUCKETS)).cast("int")
+    report_schema = T.StructType(schemas.REPORT.fields[1:] + [T.StructField("customer_bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())])
+    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
+    written: dict[int, int] = {}
+    replaced: list[str] = []
 
-    def stored_report() -> DataFrame:
+    def stored_report(before: int | None = None) -> DataFrame:
+        """Each bucket as its latest batch left it, or the latest one before ``before``."""
         fs, p = _fs(spark, report_root)
         if not fs.exists(p):
-            return spark.createDataFrame([], report_schema)
-        return spark.read.schema(report_schema).parquet(report_root)
+            return spark.createDataFrame([], report_schema).drop("batch_id")
+        rows = spark.read.schema(report_schema).parquet(report_root)
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < before)
+        latest = rows.groupBy("customer_bucket").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, ["customer_bucket", "batch_id"]).drop("batch_id")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        while replaced:  # by the batch before this one, which is committed now
+            fs, p = _fs(spark, replaced.pop())
+            fs.delete(p, True)
         tagged = batch.withColumn("customer_bucket", bucket).withColumn("batch_id", F.lit(batch_id))
         (
             tagged.write.mode("overwrite")
@@ -205,18 +213,18 @@ def customer_report(
             .parquet(arrived_root)
         )
         touched = batch.select("customer_id").distinct()
-        buckets = [r[0] for r in batch.select(bucket).distinct().collect()]
+        changed = [r[0] for r in batch.select(bucket).distinct().collect()]
         arrived = (
             spark.read.parquet(arrived_root)
-            .where(F.col("customer_bucket").isin(buckets))
+            .where(F.col("customer_bucket").isin(changed))
             .select(*facts_schema.fieldNames())
         )
         wh = Warehouse(arrived, dims["d_craftsman"], dims["d_customer"], dims["d_product"])
         lines = sale_lines(wh, arrived.join(touched, "customer_id", "left_semi"))
         rows = cast_to_report_schema(assemble_report(lines, customers(wh)), with_id=False)
         kept = (
-            stored_report()
-            .where(F.col("customer_bucket").isin(buckets))
+            stored_report(before=batch_id)
+            .where(F.col("customer_bucket").isin(changed))
             .drop("customer_bucket")
             .join(touched, "customer_id", "left_anti")
         )
@@ -225,13 +233,18 @@ def customer_report(
         # Report rows are aggregates (a customer has one row per month), so
         # one writer per bucket is safe even for the busiest customer.
         (
-            staged.repartition("customer_bucket")
+            staged.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .repartition("customer_bucket")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("customer_bucket")
+            .partitionBy("customer_bucket", "batch_id")
             .parquet(report_root)
         )
         work.clear()
+        for b in changed:
+            if b in written:
+                replaced.append(f"{report_root}/customer_bucket={b}/batch_id={written[b]}")
+            written[b] = batch_id
 
     facts = read_stream(spark, folder, "f_order", facts_schema, files_per_batch)
     _drain(facts.writeStream.foreachBatch(apply_batch), f"{root}/checkpoint")

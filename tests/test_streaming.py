@@ -8,7 +8,9 @@ arrival order and none counted twice across the restart.
 
 from __future__ import annotations
 
+import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +82,18 @@ def test_streamed_report_equals_batch_report(spark, small_dir):
     got = _run_in_two_steps(spark, small_dir, "f_order", schemas.WAREHOUSE_SCHEMAS["f_order"], stream_jobs.customer_report)
     want = jobs.customer_report(spark, small_dir)
     assert normalized(map(tuple, got.select(*want.columns).collect())) == normalized(map(tuple, want.collect()))
+
+
+def test_streamed_report_resumes_after_a_stop_while_buckets_are_written(spark, small_dir):
+    root, parts = _landing(spark, small_dir, "f_order", schemas.WAREHOUSE_SCHEMAS["f_order"])
+    _arrive(parts, root, "f_order", range(CHUNKS))
+    stream_jobs.customer_report(spark, root, f"{root}/state", files_per_batch=1, buckets=4)
+    # The state of a stop: the last batch has written some buckets and isn't committed.
+    last = CHUNKS - 1
+    for name in (f"{last}", f".{last}.crc"):
+        Path(f"{root}/state/checkpoint/commits/{name}").unlink(missing_ok=True)
+    shutil.rmtree(f"{root}/state/customer_report/customer_bucket=1/batch_id={last}")
+    shutil.rmtree(f"{root}/state/customer_report/customer_bucket=2/batch_id={last}")
+    got = stream_jobs.customer_report(spark, root, f"{root}/state", files_per_batch=1, buckets=4)
+    want = jobs.customer_report(spark, small_dir)
+    assert normalized(map(tuple, got.select(*want.columns).collect())) == normalized(map(tuple, want.collect()))
