@@ -96,6 +96,30 @@ def test_stored_rows_under_other_values(spark, staged):
     assert {(r.old_address, r.new_address) for r in moved} <= {("B 0", "B 1"), ("B 0", "B 2")} and moved
 
 
+def test_status_transitions_count_every_pair_of_rows(spark):
+    # Repeated keys on both sides, NULL statuses, and a key that only one side has.
+    old = [(1, "created", None)] * 3 + [(1, "done", DAY), (2, None, None), (3, "created", None)]
+    new = [(1, "done", DAY)] * 2 + [(1, "created", None), (2, "done", DAY), (2, None, None), (4, "done", DAY)]
+    columns = "product_id long, craftsman_id long, customer_id long, order_created_date date, order_status string, order_completion_date date"
+    tables = [spark.createDataFrame([(key, 1, 1, DAY, status, done) for key, status, done in rows], columns) for rows in (old, new)]
+    want: dict = {}
+    for key, before, ended in old:
+        for other, after, ends in new:
+            if key == other and before != after:
+                orders, completed = want.get((before, after), (0, 0))
+                want[before, after] = (orders + 1, completed + (ends is not None and ended is None))
+    got = quality.status_transitions(*tables).collect()
+    assert {(r.old_status, r.new_status): (r.orders, r.completed) for r in got} == want
+
+
+def test_products_staged_or_stored_without_a_price(spark):
+    columns = "product_name string, product_description string, product_price decimal(15,2)"
+    staged = spark.createDataFrame([("Bowl", "Clay", None), ("Bowl", "Clay", Decimal(5)), ("Cup", "Tin", Decimal(2)), ("New", "Tin", Decimal(1))], columns)
+    stored = spark.createDataFrame([("Bowl", "Clay", Decimal(7)), ("Bowl", "Clay", Decimal(5)), ("Cup", "Tin", None)], columns)
+    got = {(r.product_name, r.product_price, tuple(r.known_prices)) for r in quality.price_restatements(staged, stored).collect()}
+    assert got == {("Bowl", None, (Decimal(5), Decimal(7))), ("Cup", Decimal(2), ())}
+
+
 def test_a_new_customer_has_one_id_everywhere(spark, small_dir):
     from atelier import jobs
 
