@@ -14,6 +14,7 @@ import base64
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -138,15 +139,18 @@ class BytePairs:
         self.ids = np.concatenate(ids)
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(counts))])
 
+    def _places(self, pieces: list[str]) -> np.ndarray:
+        """Where the ids of each piece start in ``starts``; new pieces are encoded first."""
+        if new := set(pieces).difference(self.seen):
+            self._learn(list(new))
+        return np.fromiter(map(self.seen.__getitem__, pieces), np.int64, len(pieces))
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many each text has."""
         self.forget()
         split = [self.split.findall(t) for t in texts]
-        new = list({p for pieces in split for p in pieces if p not in self.seen})
-        if new:
-            self._learn(new)
         sizes = np.array([len(x) for x in split])
-        at = np.fromiter((self.seen[p] for pieces in split for p in pieces), np.int64, int(sizes.sum()))
+        at = self._places(list(chain.from_iterable(split)))
         lengths = self.starts[at + 1] - self.starts[at]
         ids = self.ids[_ranges(self.starts[at], lengths)]
         total = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(sizes)])]
@@ -159,10 +163,7 @@ class BytePairs:
 
     def counts(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of characters and of tokens of each piece."""
-        new = list({p for p in pieces if p not in self.seen})
-        if new:
-            self._learn(new)
-        at = np.fromiter((self.seen[p] for p in pieces), np.int64, len(pieces))
+        at = self._places(pieces)
         return np.fromiter(map(len, pieces), np.int64, len(pieces)), self.starts[at + 1] - self.starts[at]
 
     def piece_counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:

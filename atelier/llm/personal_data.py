@@ -39,29 +39,40 @@ NAMES = {
     ("f", "cyrillic"): "Алла Вера Галина Дарья Елена Жанна Зоя Инна Лидия Мария Нина Ольга Полина Раиса София Тамара".split(),
     ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Макар Никита Олег Павел Роман Степан".split(),
 }
-#: What is found, the first that fits; a group named keep_* is not replaced.
+#: What is found, the first in the text and then in this order; the group named keep is not replaced.
 KINDS = {
-    "email": r"[\w.+-]+@(?:[\w-]+\.)+\w{2,}",
-    "secret": r"(?P<keep_secret>(?i:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?)[\w+/-]{8,}",
-    "access_key": r"(?P<keep_access>\bAKIA)[A-Z0-9]{16}\b",
+    "email": r"(?:\G|(?<![\w.+-]))[\w.+-]+@(?:[\w-]+\.)+\w{2,}",
+    "secret": r"(?<=(?i:password|passwd|pwd|secret|token|api_?key)\s*)(?P<keep>[=:]\s*[\"']?)[\w+/-]{8,}",
+    "access_key": r"(?P<keep>\bAKIA)[A-Z0-9]{16}\b",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.])",
-    "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+    "iban": r"[A-Z]{2}(?<=\b[A-Z]{2})\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
     "id_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ -]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|\+\d[\d -]{7,14}\d",
 } | {
-    f"name_{g}_{s}": rf"(?P<keep_{g}_{s}>\b(?:{titles})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?" for (g, s), titles in ADDRESS.items()
+    f"name_{g}_{s}": rf"(?P<keep>\b(?:{titles})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?" for (g, s), titles in ADDRESS.items()
 }
-FOUND = regex.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
+PATTERNS = {kind: regex.compile(pattern) for kind, pattern in KINDS.items()}
 REPLACED = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 ENTITY = "kind string, entity string"
 
 
 def find(text: str) -> Iterator[tuple[str, int, int]]:
-    """(kind, start, end) of what is to be replaced in a text, in order."""
-    for match in FOUND.finditer(text):
-        kept = max((match.end(k) for k in match.groupdict() if k.startswith("keep_")), default=-1)
-        yield next(k for k in KINDS if match[k] is not None), max(match.start(), kept), match.end()
+    """(kind, start, end) of what is to be replaced in a text, in order.
+
+    Each kind is searched by itself: a pattern that begins in one way skips
+    most of a text, which an alternation of all of them would try at every letter.
+    """
+    ahead = {kind: match for kind, pattern in PATTERNS.items() if (match := pattern.search(text))}
+    while ahead:
+        kind = min(ahead, key=lambda k: ahead[k].start())
+        start, end = ahead[kind].span()
+        yield kind, ahead[kind].end("keep") if "keep" in PATTERNS[kind].groupindex else start, end
+        for other in [k for k, match in ahead.items() if match.start() < end]:
+            if match := PATTERNS[other].search(text, end):
+                ahead[other] = match
+            else:
+                del ahead[other]
 
 
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:

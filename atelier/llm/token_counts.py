@@ -20,7 +20,7 @@ from atelier.llm.byte_pairs import SPLIT, BytePairs, encoder
 from atelier.llm.text_arrays import map_batches
 
 #: Pieces of a leaf, at first.
-LEAF = 64
+LEAF = 256
 #: So many characters after its end can decide how a piece ends.
 AHEAD = 3
 Edit = tuple[int, int, str]
