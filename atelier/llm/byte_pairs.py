@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from atelier.llm.text_arrays import list_array, map_batches
 
 #: How texts are split before encoding, as the vocabulary was made for.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for ASCII texts, which the built-in module splits in less than half the time.
+ASCII_SPLIT = r""" ?[A-Za-z]+|'(?:[stmd]|re|ve|ll)| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 #: Distinct pieces that a task remembers; beyond it starts anew.
 REMEMBERED = 1 << 19
 NONE = np.int32(np.iinfo(np.int32).max)
@@ -35,6 +38,7 @@ class BytePairs:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.split = regex.compile(pattern)
+        self.ascii_split = re.compile(ASCII_SPLIT) if pattern == SPLIT else self.split
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -141,14 +145,20 @@ class BytePairs:
 
     def _places(self, pieces: list[str]) -> np.ndarray:
         """Where the ids of each piece start in ``starts``; new pieces are encoded first."""
-        if new := set(pieces).difference(self.seen):
-            self._learn(list(new))
-        return np.fromiter(map(self.seen.__getitem__, pieces), np.int64, len(pieces))
+        at = np.fromiter(map(self.seen.get, pieces, repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(at < 0).tolist()
+        if new:
+            self._learn(list({pieces[k] for k in new}))
+            at[new] = [self.seen[pieces[k]] for k in new]
+        return at
+
+    def _pieces(self, texts: list[str]) -> list[list[str]]:
+        return [(self.ascii_split if t.isascii() else self.split).findall(t) for t in texts]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and how many each text has."""
         self.forget()
-        split = [self.split.findall(t) for t in texts]
+        split = self._pieces(texts)
         sizes = np.array([len(x) for x in split])
         at = self._places(list(chain.from_iterable(split)))
         lengths = self.starts[at + 1] - self.starts[at]
@@ -166,9 +176,11 @@ class BytePairs:
         at = self._places(pieces)
         return np.fromiter(map(len, pieces), np.int64, len(pieces)), self.starts[at + 1] - self.starts[at]
 
-    def piece_counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Number of characters and of tokens of each piece of a text."""
-        return self.counts(self.split.findall(text))
+    def piece_counts(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Number of characters and of tokens of each piece of every text."""
+        split = self._pieces(texts)
+        ends = np.cumsum([len(x) for x in split])[:-1]
+        return list(zip(*(np.split(x, ends) for x in self.counts(list(chain.from_iterable(split))))))
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """Bytes of the tokens ``ids``, end to end."""
@@ -192,7 +204,7 @@ def encoder(data: bytes, pattern: str = SPLIT) -> BytePairs:
     return BytePairs(read_ranks(data), pattern)
 
 
-def _texts(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+def text_groups(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
     """Consecutive rows of about ``limit`` characters; NULL is empty."""
     first, held, size = 0, [], 0
     for k, text in enumerate(column):
@@ -218,7 +230,7 @@ def token_ids(docs: DataFrame, ranks: bytes, pattern: str = SPLIT, with_ids: boo
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = encoder(ranks, pattern)
         for batch in batches:
-            for row, texts in _texts(batch.column(1)):
+            for row, texts in text_groups(batch.column(1)):
                 ids, counts = pairs.encode(texts)
                 ends = np.cumsum(counts)
                 data = pairs.decode(ids)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from atelier.llm.byte_pairs import SPLIT, BytePairs, encoder
+from atelier.llm.byte_pairs import SPLIT, BytePairs, encoder, text_groups
 from atelier.llm.text_arrays import map_batches
 
 #: Pieces of a leaf, at first.
@@ -27,11 +27,11 @@ Edit = tuple[int, int, str]
 
 
 class TokenTree:
-    """Token counts of one text by piece, in a tree of sums."""
+    """Token counts of one text by piece, in a tree of sums; ``pieces`` are its piece counts, if known."""
 
-    def __init__(self, text: str, pairs: BytePairs):
+    def __init__(self, text: str, pairs: BytePairs, pieces: tuple[np.ndarray, np.ndarray] | None = None):
         self.text, self.pairs, self.encoded = text, pairs, 0
-        chars, tokens = pairs.piece_counts(text)
+        chars, tokens = pieces or pairs.piece_counts([text])[0]
         cuts = range(LEAF, len(chars), LEAF)
         self.leaves = list(zip(np.split(chars, cuts), np.split(tokens, cuts)))
         self.width = 1 << max(len(self.leaves) - 1, 0).bit_length()
@@ -111,12 +111,13 @@ def counts_after_edits(docs: DataFrame, edits: Callable[[str], list[Edit]], rank
         pairs = encoder(ranks, pattern)
         for batch in batches:
             rows = []
-            for text in batch.column(1):
-                tree = TokenTree(text.as_py() or "", pairs)
-                before, own = tree.tokens, edits(tree.text)
-                for edit in reversed(own):
-                    tree.replace(*edit)
-                rows.append((before, len(own), tree.tokens, tree.encoded))
+            for _, texts in text_groups(batch.column(1)):
+                for text, pieces in zip(texts, pairs.piece_counts(texts)):
+                    tree = TokenTree(text, pairs, pieces)
+                    before, own = tree.tokens, edits(text)
+                    for edit in reversed(own):
+                        tree.replace(*edit)
+                    rows.append((before, len(own), tree.tokens, tree.encoded))
                 pairs.forget()
             columns = np.array(rows, np.int64).reshape(-1, 4)
             yield pa.RecordBatch.from_arrays(

@@ -115,7 +115,7 @@ def test_counts_after_edits_equal_new_counts():
             start = draw.randint(0, len(tree.text))
             end = min(len(tree.text), start + draw.choice([0, 2, 200]))
             tree.replace(start, end, "".join(draw.choices(parts, k=draw.choice([0, 3, 80]))))
-            assert tree.tokens == pairs.piece_counts(tree.text)[1].sum()
+            assert tree.tokens == pairs.piece_counts([tree.text])[0][1].sum()
 
 
 def test_one_of_repeated_and_similar_lines_stays(spark, keep):
