@@ -127,6 +127,32 @@ def test_one_of_repeated_and_similar_lines_stays(spark, keep):
     assert line_dedup.word_edits("a b c d".split(), "a x c".split(), 4) == 2
 
 
+def test_all_lines_within_a_fifth_of_edits_are_found(spark, keep):
+    draw = random.Random(6)
+    vocabulary = ["".join(draw.choices("abcdefgh", k=draw.randint(1, 7))) for _ in range(60)]
+    characters = "天地玄黄宇宙洪荒日月盈昃辰宿列张寒来暑往秋收冬藏"
+    lines = []
+    for n in [4, 5, 9, 10, 14, 20, 50, 120] * 4:
+        for words, space in ((vocabulary, " "), (characters, "")):
+            line = draw.choices(words, k=n)
+            lines.append((line, space))
+            for edits in {1, n // 10, n // 5, n // 5 + 1}:
+                new = list(line)
+                for at in sorted(draw.sample(range(n), edits), reverse=True):
+                    new[at : at + 1] = draw.choice([[], [draw.choice(words)], [new[at], draw.choice(words)]])
+                lines.append((new, space))
+    groups = list(range(len(lines)))
+    for b, (two, _) in enumerate(lines):
+        for a, (one, _) in enumerate(lines[:b]):
+            most = max(len(one), len(two)) // 5
+            if groups[a] != groups[b] and line_dedup.word_edits(one, two, most) <= most:
+                low, high = sorted((groups[a], groups[b]))
+                groups = [low if g == high else g for g in groups]
+    df = spark.createDataFrame([(k, space.join(line)) for k, (line, space) in enumerate(lines)], "doc_id long, text string")
+    found = line_dedup.without_repeated_lines(df, keep).where("removed_lines > 0").collect()
+    assert {r.doc_id for r in found} == {k for k, g in enumerate(groups) if g != k}
+
+
 def test_small_sources_get_more_passes(docs, rows, keep):
     passes = keep(mixing.source_passes(docs, repeats=2.0))
     got = {r.source: r for r in passes.collect()}
