@@ -1,6 +1,6 @@
 """Mix the sources of a corpus to target weights.
 
-A source with share p of all tokens gets a weight in proportion to p ** a.
+A source with share p of the corpus, in tokens or bytes, gets a weight in proportion to p ** a.
 With a = 1 the corpus stays as it is; smaller exponents favour small sources.
 The exponent is found by bisection, so that the weights have a given entropy or no
 source is repeated too often.
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 BLOCKS = 4096
 
 
-def word_count(text: str = "text") -> Column:
-    """Number of words of a text, the measure of its size by default."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")).cast("long")
+def text_size(docs: DataFrame) -> Column:
+    """Size of a text by default: its tokens if ``docs`` has them in n_tokens, else its UTF-8 bytes."""
+    size = F.col("n_tokens") if "n_tokens" in docs.columns else F.octet_length("text")
+    return F.coalesce(size, F.lit(0)).cast("long")
 
 
 def _block(seed: int) -> Column:
@@ -67,13 +68,13 @@ def source_passes(
     Give either ``repeats``, how much more often than the largest source a
     source may be passed over, or the ``entropy`` of the weights in nats,
     which is met as far as exponents from 0 to 1 allow. ``budget`` is the size of the
-    result in the unit of ``size`` (words by default); without it, the budget
+    result in the unit of ``size`` (see ``text_size``); without it, the budget
     is the smallest with one pass over every source. NULL is a source of its
     own. A source of size zero has weight zero and one pass. Returns source,
     tokens, exponent, weight, passes and blocks: rows of blocks below
     ``blocks`` are in one more pass.
     """
-    rows = docs.select("source", _block(seed).alias("block"), (word_count() if size is None else size).alias("n"))
+    rows = docs.select("source", _block(seed).alias("block"), (text_size(docs) if size is None else size).alias("n"))
     blocks = rows.groupBy("source", "block").agg(F.sum("n").alias("n"))
     blocks = blocks.withColumn("upto", F.sum("n").over(Window.partitionBy("source").orderBy("block")))
     sources = blocks.groupBy("source").agg(

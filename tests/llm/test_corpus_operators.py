@@ -163,6 +163,15 @@ def test_small_sources_get_more_passes(docs, rows, keep):
     assert max(r.weight for r in even) - min(r.weight for r in even) < 1e-3
 
 
+def test_size_of_a_source_does_not_depend_on_spaces(spark):
+    texts = [(k, "天地玄黄宇宙洪荒" * 20, "large") for k in range(40)] + [(k, "some words " * 4, "small") for k in range(40, 80)]
+    df = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    got = {r.source: (r.passes, r.blocks) for r in mixing.source_passes(df, repeats=2.0).collect()}
+    assert got["large"] == (1, 0) and got["small"][0] == 2
+    counted = df.withColumn("n_tokens", F.when(F.col("source") == "small", 900).otherwise(3))
+    assert {r.source: r.tokens for r in mixing.source_passes(counted).collect()} == {"large": 120, "small": 36000}
+
+
 def test_nearest_vectors(spark):
     random_rows = np.random.default_rng(3).normal(size=(700, 12)).round(2)
     random_rows[100:160] = random_rows[100]
