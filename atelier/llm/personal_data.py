@@ -39,6 +39,17 @@ NAMES = {
     ("f", "cyrillic"): "Алла Вера Галина Дарья Елена Жанна Зоя Инна Лидия Мария Нина Ольга Полина Раиса София Тамара".split(),
     ("m", "cyrillic"): "Антон Борис Виктор Глеб Денис Егор Захар Иван Кирилл Лев Макар Никита Олег Павел Роман Степан".split(),
 }
+#: One part of a name: inner capitals, hyphens and apostrophes belong to it, the ending of "Smith's" does not.
+PART = r"(?:\b\p{Ll}{1,2}['’])?\p{Lu}[\p{L}\p{M}]*(?:-[\p{L}\p{M}]+|['’](?!(?:s|d|m|t|ll|re|ve)\b)[\p{L}\p{M}]+)*"
+INITIAL = r"\p{Lu}\."
+#: Small words between or before the parts of a name; those of ``LEADING`` only right after the form of address.
+PARTICLE = (
+    r"(?:v[ao]n(?: de[nmr]| ['’]t)?|von(?: und)? zu[mr]?|de|del|della|degli|dei|di|da|do|dos|du|la|las|le|lo|los"
+    r"|el|al|bin|ibn|bint|ben|abu|af|av|te|ter|ten|y|e)"
+)
+LEADING = r"(?:(?:vom|zu[mr]?|das) )?"
+TITLE = rf"(?:{'|'.join(ADDRESS.values())})\b"
+NAME = rf"{LEADING}(?:{INITIAL} ?|{PARTICLE} )*(?!{TITLE}){PART}(?: (?:{INITIAL} ?|{PARTICLE} )*(?!{TITLE}){PART})*"
 #: What is found, the first in the text and then in this order; the group named keep is not replaced.
 KINDS = {
     "email": r"(?:\G|(?<![\w.+-]))[\w.+-]+@(?:[\w-]+\.)+\w{2,}",
@@ -50,9 +61,10 @@ KINDS = {
     "id_number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ -]?)?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)|\+\d[\d -]{7,14}\d",
 } | {
-    f"name_{g}_{s}": rf"(?P<keep>\b(?:{titles})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?" for (g, s), titles in ADDRESS.items()
+    f"name_{g}_{s}": rf"(?P<keep>\b(?:{titles})\.? ){NAME}" for (g, s), titles in ADDRESS.items()
 }
 PATTERNS = {kind: regex.compile(pattern) for kind, pattern in KINDS.items()}
+NAME_PARTS = regex.compile(rf"(?P<initial>{INITIAL})|{PART}")
 REPLACED = T.ArrayType(T.StructType().add("kind", "string").add("start", "integer").add("end", "integer"))
 ENTITY = "kind string, entity string"
 
@@ -63,18 +75,35 @@ def find(text: str) -> Iterator[tuple[str, int, int]]:
     Each kind is searched by itself: a pattern that begins in one way skips
     most of a text, which an alternation of all of them would try at every letter.
     """
-    ahead = {kind: match for kind, pattern in PATTERNS.items() if (match := pattern.search(text))}
+    ahead = {(kind, pattern): match for kind, pattern in PATTERNS.items() if (match := pattern.search(text))}
     while ahead:
-        kind = min(ahead, key=lambda k: ahead[k].start())
-        start, end = ahead[kind].span()
-        yield kind, ahead[kind].end("keep") if "keep" in PATTERNS[kind].groupindex else start, end
+        first = min(ahead, key=lambda k: ahead[k].start())
+        start, end = ahead[first].span()
+        yield first[0], ahead[first].end("keep") if "keep" in first[1].groupindex else start, end
         for other in [k for k, match in ahead.items() if match.start() < end]:
-            if match := PATTERNS[other].search(text, end):
+            if match := other[1].search(text, end):
                 ahead[other] = match
             else:
                 del ahead[other]
 
 
+def entities_of(kind: str, found: str) -> list[str]:
+    """What has a surrogate of its own: the parts of a name, or all that was found."""
+    return [m[0] for m in NAME_PARTS.finditer(found) if not m["initial"]] if kind.startswith("name_") else [found]
+
+
+def replacement(key: bytes, kind: str, found: str, attempts: dict[tuple[str, str], int]) -> str:
+    """What stands for ``found`` in the new text; initials become other letters, small words in names stay."""
+    if not kind.startswith("name_"):
+        return surrogate(key, kind, found, attempts.get((kind, found), 0))
+
+    def part(match: regex.Match) -> str:
+        new = surrogate(key, kind, match[0], attempts.get((kind, match[0]), 0))
+        return new[0] + "." if match["initial"] else new
+
+    return NAME_PARTS.sub(part, found)
+
+
 def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
     """The replacement of an entity: same format, another value."""
     while True:
@@ -83,12 +112,10 @@ def surrogate(key: bytes, kind: str, entity: str, attempt: int = 0) -> str:
         if kind.startswith("name_"):
             names = NAMES[tuple(kind.split("_")[1:])]
             new = []
-            for _ in entity.split(" "):
+            for _ in range(attempt % 1000 + 1):  # few names: more of them keep people apart
                 drawn, at = divmod(drawn, len(names))
                 new.append(names[at])
-            if attempt > 8:  # few first names: a second part keeps people apart
-                new[-1] += "-" + names[drawn % len(names)] + "abcdefghijklmnop"[attempt % 16] * (attempt // 16)
-            out = " ".join(new)
+            out = "-".join(new)
         elif kind == "ip":
             out = ".".join(str(drawn >> 8 * k & 255) for k in range(4))
         else:
@@ -117,7 +144,7 @@ def redrawn_entities(docs: DataFrame, key: bytes, keep: Keep) -> DataFrame:
 
     def entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = {(kind, text[a:b]) for text in batch.column(0).to_pylist() if text for kind, a, b in find(text)}
+            found = {(kind, x) for text in batch.column(0).to_pylist() if text for kind, a, b in find(text) for x in entities_of(kind, text[a:b])}
             yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.string()) for k in (0, 1)], ["kind", "entity"])
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,7 +176,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, keep: Keep) -> DataFrame:
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(text, kind, text[a:b]) for text in batch.column(0).to_pylist() if text for kind, a, b in find(text)]
+            rows = [(text, kind, x) for text in batch.column(0).to_pylist() if text for kind, a, b in find(text) for x in entities_of(kind, text[a:b])]
             digests = [hashlib.sha256(t.encode("utf-8", "surrogatepass")).digest() for t, _, _ in rows]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(digests, pa.binary()), pa.array([r[1] for r in rows], pa.string()), pa.array([r[2] for r in rows], pa.string())],
@@ -178,7 +205,7 @@ def replace_personal_data(docs: DataFrame, key: bytes, keep: Keep) -> DataFrame:
                 attempts = {(x["kind"], x["entity"]): x["attempt"] for x in redo or ()}
                 parts, done, size, own = [], 0, 0, []
                 for what, a, b in find(text or ""):
-                    new = surrogate(key, what, text[a:b], attempts.get((what, text[a:b]), 0))
+                    new = replacement(key, what, text[a:b], attempts)
                     parts += [text[done:a], new]
                     size += a - done
                     own.append({"kind": what, "start": size, "end": size + len(new)})

@@ -196,6 +196,16 @@ def test_surrogates_keep_type_and_identity(spark, keep):
     assert len(set(got[4].text.split("\n"))) == 300
 
 
+def test_no_part_of_a_name_is_left(spark, keep):
+    # The names are made up for the test.
+    names = [
+        "John Paul Smith", "Jean-Pierre Blanc", "McDonald", "O'Neill", "John F. Kenworth", "Ludwig van Bergen", "de la Cruz",
+        "d'Estrelle", "von der Lauen", "SMITH", "Ana María López y García",
+    ]
+    for name in names:
+        assert [(name, "name_m_latin")] == [(f"Mr. {name}'s car"[a:b], kind) for kind, a, b in personal_data.find(f"Mr. {name}'s car")]
+
+
 def test_toxicity_of_unseen_documents(spark, keep):
     draw = random.Random(4)
     words = [f"w{''.join(draw.choices('abcdefgh', k=5))}" for _ in range(300)]
