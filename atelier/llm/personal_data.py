@@ -3,7 +3,9 @@
 A surrogate is drawn from a keyed hash of what it replaces, so one entity has
 one surrogate in all documents. It keeps the format: digits stay digits,
 letters keep their case, separators and known prefixes stay. Names after a form of
-address become other names of the same gender and script.
+address become other names of the same gender and script. Their parts are also
+found elsewhere in the same text, and each part has a surrogate of its own, so all
+mentions of a person agree.
 
 Two entities could draw the same surrogate, or one that is a real entity of
 the corpus. All distinct entities are therefore compared, and those that clash
@@ -69,6 +71,30 @@ REPLACED = T.ArrayType(T.StructType().add("kind", "string").add("start", "intege
 ENTITY = "kind string, entity string"
 
 
+def _mentions(text: str, kinds: list[str]) -> dict[str, regex.Pattern]:
+    """Patterns of names without a form of address, by kind, from those in the text that have one.
+
+    Last names always count. Other parts only count next to another name if the text
+    also has them in small letters, as they may be ordinary words then.
+    """
+    last, others = {}, {}
+    for kind in kinds:
+        for match in PATTERNS[kind].finditer(text):
+            parts = [m[0] for m in NAME_PARTS.finditer(text, match.end("keep"), match.end()) if not m["initial"] and len(m[0]) > 1]
+            for part in parts[-1:]:
+                last.setdefault(part, kind)
+            for part in parts[:-1]:
+                others.setdefault(part, kind)
+    known = {p: k for p, k in others.items() if not regex.search(rf"\b{regex.escape(p.lower())}\b", text)} | last
+    between = "|".join([f"{INITIAL} ?", *(f"{regex.escape(p)} " for p in others if p not in known)])
+    found = {}
+    for kind in set(known.values()):
+        own = "|".join(regex.escape(p) for p in sorted(known, key=len, reverse=True) if known[p] == kind)
+        one = rf"(?<!\w)(?:{own})(?!\w)"
+        found[kind] = regex.compile(rf"(?:(?<!\w)(?:{between}))*{one}(?: (?:{between}|{PARTICLE} )*{one})*", cache_pattern=False)
+    return found
+
+
 def find(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) of what is to be replaced in a text, in order.
 
@@ -76,6 +102,8 @@ def find(text: str) -> Iterator[tuple[str, int, int]]:
     most of a text, which an alternation of all of them would try at every letter.
     """
     ahead = {(kind, pattern): match for kind, pattern in PATTERNS.items() if (match := pattern.search(text))}
+    if titled := [kind for kind, _ in ahead if kind.startswith("name_")]:
+        ahead |= {(kind, pattern): match for kind, pattern in _mentions(text, titled).items() if (match := pattern.search(text))}
     while ahead:
         first = min(ahead, key=lambda k: ahead[k].start())
         start, end = ahead[first].span()

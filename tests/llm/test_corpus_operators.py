@@ -204,6 +204,13 @@ def test_no_part_of_a_name_is_left(spark, keep):
     ]
     for name in names:
         assert [(name, "name_m_latin")] == [(f"Mr. {name}'s car"[a:b], kind) for kind, a, b in personal_data.find(f"Mr. {name}'s car")]
+    text = "Mr. Will Smith came. Mr. Smith left. Will Smith and Smith's son will call W. Smith, not a Blacksmith."
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    row = personal_data.replace_personal_data(df, b"key", keep).first()
+    first, last = row.text[4:].split(" came")[0].split(" ")
+    initial = row.text.split("call ")[1][0]
+    assert row.text == text.replace("Will", first).replace("W.", f"{initial}.").replace(" Smith", f" {last}") and "Smith" not in row.text
+    assert {row.text[x.start : x.end] for x in row.replaced} == {f"{first} {last}", last, f"{initial}. {last}"}
 
 
 def test_toxicity_of_unseen_documents(spark, keep):
