@@ -18,7 +18,7 @@ from atelier.operators.sketches import heavy_hitters
 from atelier.plans import forecast as forecast_plan
 from atelier.plans import model as model_plan
 from atelier.sources.tables import read_warehouse
-from conftest import data_root, duck
+from comparing import data_root, duck
 from test_report import warehouse_from_rows
 
 

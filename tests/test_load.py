@@ -12,7 +12,7 @@ from atelier.operators.keys import assign_ids
 from atelier.plans import load as load_plan
 from atelier.session import scratch_path
 from atelier.sources.tables import read_sources, read_warehouse
-from conftest import duck
+from comparing import duck
 
 T1 = dt.datetime(2025, 2, 1, 2, 0)
 T2 = dt.datetime(2025, 2, 2, 2, 0)

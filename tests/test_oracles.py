@@ -14,7 +14,7 @@ import pytest
 
 import atelier
 from atelier import jobs
-from conftest import assert_same_rows, data_root, duck
+from comparing import assert_same_rows, data_root, duck
 
 ROOT = Path(atelier.__file__).parent
 

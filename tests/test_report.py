@@ -12,7 +12,7 @@ from atelier import schemas
 from atelier.plans import report as report_plan
 from atelier.sources.tables import Warehouse
 import atelier.plans as plans_pkg
-from conftest import assert_same_rows, duck
+from comparing import assert_same_rows, duck
 
 REPORT_SQL = (Path(plans_pkg.__file__).parent / "sql" / "customer_report.sql").read_text()
 D = dt.date
@@ -97,7 +97,7 @@ def test_report_schema(spark, small_dir):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_customer_report_matches_sql(spark, scale):
     from atelier import jobs
-    from conftest import data_root
+    from comparing import data_root
 
     folder = f"{data_root()}/{scale}"
     assert_same_rows(jobs.customer_report(spark, folder), duck(folder), REPORT_SQL)

@@ -19,7 +19,7 @@ from atelier import jobs
 from atelier import schemas
 from atelier.sources.tables import read_table
 from atelier.streaming import jobs as stream_jobs
-from conftest import normalized
+from comparing import normalized
 
 CHUNKS = 4
 
