@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from atelier.llm import (
     byte_pairs,
     chunk_dedup,
+    importance_resampling,
     jaccard_join,
     line_dedup,
     mixing,
@@ -103,3 +104,10 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """How much of each document is left without 50-byte strings that an earlier one has."""
     docs = read_table(spark, data_dir, "documents")
     return suffix_dedup.without_repeated_passages(docs, _area(spark).keep).drop("kept")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fourth of the documents, drawn so that their words resemble the benchmark's."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    found = importance_resampling.resample(docs, target, _area(spark).keep)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
