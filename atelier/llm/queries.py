@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from atelier.llm import (
     byte_pairs,
     chunk_dedup,
+    filter_audit,
     importance_resampling,
     jaccard_join,
     line_dedup,
@@ -111,3 +112,9 @@ def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     found = importance_resampling.resample(docs, target, _area(spark).keep)
     return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters remove at each step of every order, by language."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return filter_audit.audit_texts(docs, labels, _area(spark).keep)
