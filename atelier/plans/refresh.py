@@ -13,6 +13,9 @@ propose candidates: facts stamped after the mark, and facts of craftsmen,
 products or customers stamped after it. Only the candidates' facts are
 joined and aggregated, and the exact changed-line test runs on those.
 
+The report is stored in buckets of customers. A refresh writes new files for the
+buckets that hold recomputed customers and leaves the others' as they are.
+
 Write order: the new report version is validated and committed first, the
 log row last. A stop between the two leaves the old mark in place, and the
 rerun recomputes the same customers and converges to the same report,
@@ -38,7 +41,7 @@ from atelier.plans.report import (
 )
 from atelier.plans.star import customers, order_lines, sale_lines
 from atelier.session import checkpoint_root
-from atelier.sources.tables import VersionedTable, Warehouse, WorkArea
+from atelier.sources.tables import PartedTable, VersionedTable, Warehouse, WorkArea
 
 # The mark of an empty log: before any data, so the first refresh is a full build.
 FLOOR_MARK = dt.date(1900, 1, 1)
@@ -56,18 +59,30 @@ def _ts(value) -> F.Column:
     return timestamp_literal(_as_datetime(value))
 
 
+#: Buckets of customers that a stored report is written in. Give more as it
+#: grows, so that a bucket stays small enough for one task to write.
+REPORT_BUCKETS = 16
+
+
+def report_bucket(buckets: int) -> F.Column:
+    """The bucket of a report row; it depends on the customer alone."""
+    return F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("long")
+
+
 @dataclass
 class ReportState:
-    """The stored report and its load log."""
+    """The stored report, in buckets of customers, and its load log."""
 
-    report: VersionedTable
+    report: PartedTable
     log: VersionedTable
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str) -> "ReportState":
+    def at(cls, spark: SparkSession, root: str, buckets: int = REPORT_BUCKETS) -> "ReportState":
+        """The report under ``root``; a stored one keeps the number of buckets it began with."""
         root = root.rstrip("/")
+        scheme = f"customer_id in {buckets} buckets"
         return cls(
-            VersionedTable(spark, f"{root}/customer_report_datamart", schemas.REPORT),
+            PartedTable(spark, f"{root}/customer_report_datamart", schemas.REPORT, report_bucket(buckets), scheme),
             VersionedTable(spark, f"{root}/load_dates_customer_report_datamart", schemas.LOAD_LOG),
         )
 
@@ -238,13 +253,22 @@ def recompute_affected(
 
 @dataclass
 class RefreshResult:
-    """What a refresh did."""
+    """What a refresh did; ``rewritten`` are the buckets whose files it replaced."""
 
     report: DataFrame
     log: DataFrame
     mark: dt.datetime
     next_mark: dt.date
     report_version: int
+    rewritten: list[int]
+
+
+# Columns that only the refresh needs: a customer's latest stamps among changed lines.
+_CHANGES = {
+    "_craftsman": "craftsman_load_dttm",
+    "_customer": "customer_load_dttm",
+    "_product": "product_load_dttm",
+}
 
 
 def refresh_report(
@@ -256,68 +280,72 @@ def refresh_report(
 ) -> RefreshResult:
     """Bring the stored report up to date with ``wh`` and log the new mark.
 
-    Rows of unaffected customers are kept as stored. Recomputed rows that
+    Only buckets with recomputed customers get new files. There, rows of
+    unaffected customers are kept as stored. Recomputed rows that
     match a stored row on (customer_id, report_period) keep its id; others
-    get new ids above the largest stored id. The new version is checked
-    against the declared constraints before it is committed; a violation
+    get new ids above the largest stored id. Recomputed rows are checked
+    against the declared constraints before anything is replaced; a violation
     leaves report and log as they were. ``log_after_report=False`` stops
     after the report is committed, as an interrupted run would.
     """
     checkpoint_root(spark)
     log = state.log.read()
-    prior = state.report.read()
     logged = log.agg(F.max("load_dttm").alias("mark"), F.max("id").alias("max_id")).first()
     mark = _as_datetime(logged["mark"] or FLOOR_MARK)
-    stats = prior.agg(F.count(F.lit(1)).alias("rows"), F.max("id").alias("max_id")).first()
-    if stats["rows"] == 0:
+    stored = state.report.folders()
+    if not stored:
         mark = _as_datetime(FLOOR_MARK)  # an emptied report is built anew, whatever the log says
     full = mark == _as_datetime(FLOOR_MARK)
 
-    work = WorkArea(spark, state.report.root)
-    lines = history_lines(wh, None if full else candidate_customers(wh, mark))
-    lines = work.keep(lines, "lines")
-    # Report rows of every candidate customer, carrying the customer's change
-    # summary, written once: the affected rows, the affected customers and
-    # the next mark are all read from this one result.
-    changes = customer_changes(lines, wh, mark).select(
-        "customer_id",
-        "changed_lines",
-        F.col("craftsman_load_dttm").alias("_chg_craftsman"),
-        F.col("customer_load_dttm").alias("_chg_customer"),
-        F.col("product_load_dttm").alias("_chg_product"),
-    )
-    rows = assemble_report(lines, customers(wh), typed=False).join(changes, "customer_id")
-    rows = rows.join(prior.select("customer_id", "report_period", "id"), schemas.REPORT_KEY, "left")
-    changed = work.keep(rows, "recomputed").where(F.col("changed_lines") > 0)
-    with_ids = changed.drop("changed_lines", "_chg_craftsman", "_chg_customer", "_chg_product")
-    affected = changed.select("customer_id").distinct()
-
-    # Kept rows passed these checks when their version was committed and
-    # belong to other customers than the recomputed rows, so checking the
-    # recomputed rows checks the whole new version. The same job counts the
-    # rows that need new ids and finds the stamps for the next mark.
-    checked = report_constraint_counts(
-        changed,
-        extras={
-            "_new_rows": ("sum", F.col("id").isNull().cast("long")),
-            "_craftsman": ("max", F.col("_chg_craftsman")),
-            "_customer": ("max", F.col("_chg_customer")),
-            "_product": ("max", F.col("_chg_product")),
-        },
-    )
-    stamps = [checked.pop(k) for k in ("_craftsman", "_customer", "_product")]
-    new_rows = int(checked.pop("_new_rows") or 0)
-    require_no_violations(checked)
-
-    candidate = merge_report_rows(prior, with_ids, affected, int(stats["max_id"] or 0), new_rows)
-    version = state.report.write(cast_to_report_schema(candidate))
+    with WorkArea(spark, state.report.root) as work:
+        lines = work.keep(history_lines(wh, None if full else candidate_customers(wh, mark)), "lines")
+        # Report rows of every candidate customer, carrying the customer's change
+        # summary, written once: the affected rows, the affected customers and
+        # the next mark are all read from this one result.
+        changes = customer_changes(lines, wh, mark).select(
+            "customer_id", "changed_lines", *[F.col(c).alias(name) for name, c in _CHANGES.items()]
+        )
+        rows = assemble_report(lines, customers(wh), typed=False).join(changes, "customer_id")
+        if stored:
+            prior = state.report.read(parts=None if full else state.report.parts_of(lines))
+            rows = rows.join(prior.select("customer_id", "report_period", "id"), schemas.REPORT_KEY, "left")
+        else:
+            rows = rows.withColumn("id", F.lit(None).cast("long"))
+        changed = work.keep(rows, "recomputed").where(F.col("changed_lines") > 0)
+
+        # Kept rows passed these checks when they were written and belong to
+        # other customers than the recomputed rows, so checking the recomputed
+        # rows checks the whole new version. The same job counts the rows that
+        # need new ids and finds the buckets and the stamps for the next mark.
+        checked = report_constraint_counts(
+            changed,
+            extras={
+                "_new_rows": ("sum", F.col("id").isNull().cast("long")),
+                **{name: ("max", F.col(name)) for name in _CHANGES},
+            },
+        )
+        stamps = [checked.pop(name) for name in _CHANGES]
+        new_rows = int(checked.pop("_new_rows") or 0)
+        require_no_violations(checked)
+
+        version, rewritten = state.report.current_version(), []
+        if full or stamps[0] is not None:
+            replaced = sorted(stored) if full else state.report.parts_of(changed)
+            last_id = max_id(state.report.read(), "id") if stored and new_rows else 0
+            candidate = merge_report_rows(
+                state.report.read(parts=replaced),
+                changed.drop("changed_lines", *_CHANGES),
+                changed.select("customer_id").distinct(),
+                last_id,
+                new_rows,
+            )
+            version = state.report.replace(cast_to_report_schema(candidate), replaced)
+            rewritten = sorted(state.report.folders()) if full else replaced
 
-    now_ts = _as_datetime(now)
-    new_mark = max(s or now_ts for s in stamps).date()
+    new_mark = max(s or _as_datetime(now) for s in stamps).date()
     if log_after_report:
         append_log_entry(spark, state, log, new_mark, int(logged["max_id"] or 0))
-    work.clear()
-    return RefreshResult(state.report.read(), state.log.read(), mark, new_mark, version)
+    return RefreshResult(state.report.read(), state.log.read(), mark, new_mark, version, rewritten)
 
 
 def merge_report_rows(
@@ -327,7 +355,7 @@ def merge_report_rows(
     max_existing_id: int,
     new_rows: int | None = None,
 ) -> DataFrame:
-    """The new report: untouched rows, updated rows and inserted rows.
+    """The new rows of the report's replaced buckets: untouched, updated and inserted ones.
 
     ``recomputed`` holds the affected customers' rows with the id of the
     stored row they match on (customer_id, report_period), or NULL. Matched

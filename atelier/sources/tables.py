@@ -10,6 +10,10 @@ are stored as immutable versions: every write goes to a new folder
 is written after the data and its checks succeeded. A job never overwrites a
 path its own plan reads, and a crash mid-write leaves the previous version
 current.
+
+Tables of which a job changes only a part are stored in parts. A write adds the
+files of the parts it replaces and then commits a manifest that names every
+part's current folder, so other parts are neither read nor written.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import threading
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from atelier import schemas
@@ -111,6 +115,20 @@ def _version_path(root: str, version: int) -> str:
     return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:08d}"
 
 
+# Table folders written by this process. Only these may be removed by it.
+_made: set[str] = set()
+
+
+def _remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove a folder that this process wrote; False if another run wrote it."""
+    if path not in _made:
+        return False
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+    _made.discard(path)
+    return True
+
+
 class VersionedTable:
     """A table whose every write is a new, atomically committed version."""
 
@@ -151,12 +169,12 @@ class VersionedTable:
         version = (existing[-1] + 1) if existing else 1
         path = _version_path(self.root, version)
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        _made.add(path)
         if validate is not None:
             try:
                 validate(self.spark.read.schema(self.schema).parquet(path))
             except Exception:
-                fs, p = _fs(self.spark, path)
-                fs.delete(p, True)
+                _remove_made(self.spark, path)
                 raise
         fs, marker = _fs(self.spark, f"{path}/{COMMIT_MARKER}")
         fs.create(marker, False).close()
@@ -167,6 +185,127 @@ class VersionedTable:
         empty = self.spark.createDataFrame([], self.schema)
         return self.write(empty)
 
+    def forget_older(self) -> list[str]:
+        """Remove all but the current version; returns the folders left to remove.
+
+        Only versions written by this process are removed. Those of earlier
+        runs are returned, for whoever keeps the storage to delete.
+        """
+        current = self.current_version()
+        older = [_version_path(self.root, v) for v in _versions(self.spark, self.root) if v != current]
+        return [path for path in older if not _remove_made(self.spark, path)]
+
+
+class PartedTable:
+    """A table stored in parts, of which a write replaces only some.
+
+    ``part`` is a whole number computed from a row's columns; rows of one
+    part lie in one folder. ``scheme`` says in words how it is computed and
+    is stored, so that a table can't be continued with other parts. The
+    manifest, a versioned table with one row per part, is read by the driver:
+    choose parts so that there are thousands at most.
+    """
+
+    MANIFEST = T.StructType(
+        [
+            T.StructField("part", T.LongType()),
+            T.StructField("folder", T.StringType()),
+            T.StructField("scheme", T.StringType()),
+        ]
+    )
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, part: Column, scheme: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.part = part.cast("long")
+        self.scheme = scheme
+        self.manifest = VersionedTable(spark, f"{self.root}/manifest", self.MANIFEST)
+
+    def committed_versions(self) -> list[int]:
+        return self.manifest.committed_versions()
+
+    def current_version(self) -> int | None:
+        return self.manifest.current_version()
+
+    def exists(self) -> bool:
+        return self.manifest.exists()
+
+    def folders(self, version: int | None = None) -> dict[int, str]:
+        """The folder of each part that has rows, relative to the table's."""
+        rows = self.manifest.read(version).collect()
+        for row in rows:
+            if row["scheme"] != self.scheme:
+                raise ValueError(f"{self.root} is stored by {row['scheme']}, not by {self.scheme}")
+        return {row["part"]: row["folder"] for row in rows}
+
+    def parts_of(self, df: DataFrame) -> list[int]:
+        """The parts that rows of ``df`` belong to."""
+        return sorted(row[0] for row in df.select(self.part).distinct().collect())
+
+    def read(self, version: int | None = None, parts: list[int] | None = None) -> DataFrame:
+        """The current committed version (or ``version``), of ``parts`` only if given."""
+        folders = self.folders(version)
+        wanted = folders if parts is None else [p for p in parts if p in folders]
+        paths = [f"{self.root}/{folders[p]}" for p in wanted]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def write(self, df: DataFrame) -> int:
+        """Replace all parts by the rows of ``df``."""
+        return self._commit(df, {})
+
+    def replace(self, df: DataFrame, parts: list[int]) -> int:
+        """Replace ``parts``, to which all rows of ``df`` belong; other parts keep their files."""
+        replaced = set(parts)
+        return self._commit(df, {p: f for p, f in self.folders().items() if p not in replaced})
+
+    def reset(self) -> int:
+        """Commit a version without rows."""
+        return self.manifest.reset()
+
+    def _commit(self, df: DataFrame, others: dict[int, str]) -> int:
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        path = f"{self.root}/{folder}"
+        rows = df.select(*self.schema.fieldNames(), self.part.alias("_part"))
+        # Tasks write whole parts where these are small and share one that is large.
+        rows.hint("rebalance", "_part").write.mode("errorifexists").partitionBy("_part").parquet(path)
+        _made.add(path)
+        fs, p = _fs(self.spark, path)
+        written = {}
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("_part="):
+                written[int(name.removeprefix("_part="))] = f"{folder}/{name}"
+        if both := others.keys() & written.keys():
+            raise ValueError(f"rows of parts that are not replaced: {sorted(both)[:5]}")
+        entries = [(part, f, self.scheme) for part, f in sorted((others | written).items())]
+        return self.manifest.write(self.spark.createDataFrame(entries, self.MANIFEST).coalesce(1))
+
+    def forget_older(self) -> list[str]:
+        """Remove files that the current version doesn't use; returns those left to remove.
+
+        As with ``VersionedTable.forget_older``, only what this process wrote
+        is removed.
+        """
+        left = self.manifest.forget_older()
+        current = set(self.folders().values())
+        fs, p = _fs(self.spark, self.root)
+        for run in fs.listStatus(p):
+            name = run.getPath().getName()
+            if not name.startswith("rows-"):
+                continue
+            for part in fs.listStatus(run.getPath()):
+                path = f"{name}/{part.getPath().getName()}"
+                if path in current or not part.isDirectory():
+                    continue
+                if f"{self.root}/{name}" in _made:
+                    fs.delete(part.getPath(), True)
+                else:
+                    left.append(f"{self.root}/{path}")
+        return left
+
 
 class WorkArea:
     """Intermediate results of one job run, written once and read back.
@@ -174,7 +313,8 @@ class WorkArea:
     Writing an intermediate as Parquet in the shared folder cuts its lineage
     (a lost executor does not recompute it) and, unlike an unpersisted
     checkpoint, computes it only once. The area is a fresh folder made by
-    this run; ``clear`` removes that folder and nothing else.
+    this run; ``clear`` removes that folder and nothing else. As a context
+    manager it is cleared at the end, also after an error.
     """
 
     def __init__(self, spark: SparkSession, parent: str):
@@ -190,6 +330,12 @@ class WorkArea:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def __enter__(self) -> WorkArea:
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.clear()
+
     def clear(self) -> None:
         fs, p = _fs(self.spark, self.root)
         if fs.exists(p):

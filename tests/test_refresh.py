@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,65 @@ def test_rerun_after_stop_converges(spark, small_dir):
     ]
 
 
+def _files(state, skip=()):
+    root = Path(state.report.root.removeprefix("file:"))
+    return {
+        str(f.relative_to(root)): f.stat().st_mtime_ns
+        for part, folder in state.report.folders().items()
+        if part not in skip
+        for f in (root / folder).glob("*.parquet")
+    }
+
+
+def test_refresh_replaces_only_buckets_of_affected_customers(spark, small_dir):
+    before, after = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 2)
+    wh = read_warehouse(spark, small_dir)
+    state = R.ReportState.at(spark, scratch_path(spark, "buckets"), buckets=200)
+    R.build_report_full(spark, snapshot(wh, before), state, before)
+    state.log.write(spark.createDataFrame([(1, before.date())], schemas.LOAD_LOG))
+    old_version, stored = state.report.current_version(), _files(state)
+    old = _values(state.report.read())
+    now = snapshot(wh, after)
+    result = R.refresh_report(spark, now, state, after)
+
+    changes = R.customer_changes(R.history_lines(now, None), now, before).where("changed_lines > 0")
+    assert result.rewritten == state.report.parts_of(changes)
+    assert 0 < len(result.rewritten) < len(state.report.folders())
+    untouched = _files(state, skip=result.rewritten)
+    assert untouched and untouched.items() <= stored.items()
+    assert not (_files(state).keys() - untouched.keys()) & stored.keys()
+    assert _values(result.report) == _values(customer_report(now))
+    # The version before the refresh is still whole.
+    assert _values(state.report.read(old_version)) == old
+
+
+def test_stop_while_buckets_are_written_keeps_the_old_report(spark, small_dir, monkeypatch):
+    wh = read_warehouse(spark, small_dir)
+    state = _state(spark, "stopped-midway")
+    R.build_report_full(spark, snapshot(wh, MARK), state, MARK)
+    old = sorted(map(tuple, state.report.read().collect()), key=repr)
+
+    def stop(*_):
+        raise RuntimeError("stopped before the manifest was committed")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(state.report.manifest, "write", stop)
+        with pytest.raises(RuntimeError):
+            R.refresh_report(spark, wh, state, NOW)
+    assert sorted(map(tuple, state.report.read().collect()), key=repr) == old
+    assert state.log.read().count() == 1
+    assert not list(Path(state.report.root.removeprefix("file:")).glob("_work-*"))
+    assert _values(R.refresh_report(spark, wh, state, NOW).report) == _values(customer_report(wh))
+
+
+def test_other_number_of_buckets_is_refused(spark):
+    wh = warehouse_from_rows(spark, GOLDEN_ORDERS, GOLDEN_PRODUCTS, stamp=dt.datetime(2022, 3, 1))
+    root = scratch_path(spark, "bucket-number")
+    R.build_report_full(spark, wh, R.ReportState.at(spark, root, buckets=4), NOW)
+    with pytest.raises(ValueError, match="4 buckets"):
+        R.ReportState.at(spark, root, buckets=8).report.read()
+
+
 def test_golden_increment(spark):
     stamp0 = dt.datetime(2022, 3, 1, 2, 0)
     wh0 = warehouse_from_rows(spark, GOLDEN_ORDERS, GOLDEN_PRODUCTS, customers=[1, 2, 3], stamp=stamp0)
