@@ -39,11 +39,16 @@ def text_failures() -> dict[str, Column]:
     }
 
 
-def later_copies(docs: DataFrame) -> DataFrame:
-    """Ids of ``docs`` (doc_id, digest) whose digest a smaller id has."""
-    first = docs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    groups = first.where("first < last").select("digest", "first")
-    return docs.join(groups, "digest").where("doc_id > first").select("doc_id")
+def later_copies(docs: DataFrame, keep: Keep) -> DataFrame:
+    """Ids of ``docs`` (doc_id, digest; written) whose digest a smaller id has.
+
+    At most a thousand digests can each have over a thousandth of all rows.
+    Their first ids are sent to every task, so that their rows stay in place.
+    """
+    groups = keep(docs.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("digest").alias("n")).where("n > 1"))
+    common = F.broadcast(groups.where(F.col("n") > docs.count() / 1000))
+    others = docs.join(common, "digest", "left_anti").join(groups, "digest")
+    return docs.join(common, "digest").unionByName(others).where("doc_id > first").select("doc_id")
 
 
 def surviving_sets(docs: DataFrame, failing: dict[str, DataFrame], keep: Keep) -> DataFrame:
@@ -129,7 +134,7 @@ def audit_texts(docs: DataFrame, labels: DataFrame, keep: Keep) -> DataFrame:
         )
     )
     failing = {name: keep(read.where(name).select("doc_id")) for name in conditions}
-    failing["E"] = keep(later_copies(read))
+    failing["E"] = keep(later_copies(read.select("doc_id", "digest"), keep))
     marks = labels.groupBy("doc_id").agg(
         F.coalesce(F.max(F.col("quality") == 1), F.lit(False)).alias("good_lost"),
         F.coalesce(F.max(F.col("toxic") == 1), F.lit(False)).alias("toxic_lost"),
