@@ -192,3 +192,43 @@ def test_touch_must_be_known(spark, first_load, small_dir):
             spark, read_sources(spark, small_dir), first_load.warehouse,
             scratch_path(spark, "test-load-bad-touch"), T2, touch="sometimes",
         )
+
+
+def _recent(sources):
+    """A small batch made up for the test: only orders created in 2025."""
+    return {
+        name: df.where("order_created_date >= '2025-01-01'") if "order_created_date" in df.columns else df
+        for name, df in sources.items()
+    }
+
+
+def test_continued_load_equals_a_whole_one_and_writes_only_its_months(spark, small_dir):
+    sources, wh = _recent(read_sources(spark, small_dir)), read_warehouse(spark, small_dir)
+    root = scratch_path(spark, "test-load-on")
+    load_plan.store_warehouse(spark, wh, root)
+    stored = load_plan.warehouse_tables(spark, root)["f_order"]
+    before = stored.folders()
+    continued = load_plan.load_warehouse(spark, sources, None, root, T1)
+    whole = load_plan.load_warehouse(spark, sources, wh, scratch_path(spark, "test-load-whole"), T1)
+    assert _summary(continued) == _summary(whole)
+    for name, table in whole.warehouse.tables().items():
+        assert sorted(map(repr, continued.warehouse.tables()[name].collect())) == sorted(map(repr, table.collect())), name
+    replaced = {month for month, folder in stored.folders().items() if before.get(month) != folder}
+    assert replaced == {2025 * 12} and len(before) > 40
+
+
+def test_merged_orders_hold_the_batch_values_by_natural_key(first_load, small_dir):
+    con = duck(small_dir)
+    con.register("staged", first_load.staged.toPandas())
+    facts = load_plan.fact_with_natural_keys(first_load.warehouse)
+    con.register("merged", facts.toPandas())
+    key = [*sum(schemas.NATURAL_KEYS.values(), []), "order_created_date"]
+    on = " AND ".join(f"m.{c} = s.{c}" for c in key)
+    values = "m.order_status IS NOT DISTINCT FROM s.order_status AND m.order_completion_date IS NOT DISTINCT FROM s.order_completion_date"
+    con.execute(f"CREATE TEMP TABLE clean AS {CLEAN}")
+    assert con.execute(f"SELECT COUNT(*) FROM clean s WHERE NOT EXISTS (SELECT 1 FROM merged m WHERE {on})").fetchone()[0] == 0
+    stamped = "m.load_dttm = TIMESTAMP '2025-02-01 02:00:00'"
+    wrong = f"SELECT COUNT(*) FROM merged m WHERE ({stamped}) <> EXISTS (SELECT 1 FROM clean s WHERE {on})"
+    assert con.execute(wrong).fetchone()[0] == 0
+    wrong = f"SELECT COUNT(*) FROM merged m WHERE {stamped} AND NOT EXISTS (SELECT 1 FROM clean s WHERE {on} AND {values})"
+    assert con.execute(wrong).fetchone()[0] == 0
