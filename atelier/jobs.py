@@ -25,17 +25,17 @@ from atelier.functions import completion_days, report_period
 from atelier.operators import sketches
 from atelier.operators.constraints import counts_frame
 from atelier.operators.merge import merge_dimension
-from atelier.plans import analytics, quality
+from atelier.plans import address_history, analytics, categories, quality
 from atelier.plans import forecast as forecast_plan
 from atelier.plans import load as load_plan
 from atelier.plans import model as model_plan
 from atelier.plans import refresh as refresh_plan
 from atelier.plans import report as report_plan
+from atelier.plans.star import customer_lines, sale_lines
 from atelier.plans.star import order_lines as star_order_lines
-from atelier.plans.star import sale_lines
 from atelier.session import scratch_path
 from atelier.sources import staging
-from atelier.sources.tables import VersionedTable, WorkArea, read_sources, read_warehouse
+from atelier.sources.tables import VersionedTable, WorkArea, read_sources, read_table, read_warehouse
 from atelier.sources.validation import validate_sources as validate_plan
 from atelier.streaming import jobs as stream_jobs
 
@@ -69,8 +69,7 @@ def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark, data_dir):
-    wh = read_warehouse(spark, data_dir)
-    return sale_lines(wh).join(wh.d_customer.select("customer_id"), "customer_id", "left_semi")
+    return customer_lines(read_warehouse(spark, data_dir))
 
 
 def customer_month_money(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -383,6 +382,14 @@ def upsert_order_fact(spark: SparkSession, data_dir: str, run_ts=LOAD_TIME, out_
     return load_plan.fact_with_natural_keys(loaded.warehouse)
 
 
+def load_dimension_history(spark: SparkSession, data_dir: str, run_ts=LOAD_TIME, out_dir=None) -> DataFrame:
+    """Every customer's addresses with the time they held, after the batch; continues a history in ``out_dir``."""
+    table = address_history.history_table(spark, _out(spark, out_dir, "addresses"))
+    if not table.exists():
+        address_history.start_history(table, read_warehouse(spark, data_dir).d_customer)
+    return address_history.extend_history(spark, table, staging.loadable(_staged(spark, data_dir)), _ts(run_ts))
+
+
 def status_transitions(spark: SparkSession, data_dir: str, run_ts=LOAD_TIME, out_dir=None) -> DataFrame:
     """How the batch moves stored orders between statuses."""
     wh = read_warehouse(spark, data_dir)
@@ -498,3 +505,24 @@ def stream_customer_report(spark: SparkSession, data_dir: str, out_dir=None) ->
 def category_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spend per product type against its previous month."""
     return analytics.category_month_over_month(read_warehouse(spark, data_dir))
+
+
+def category_report_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly orders and spend per category, by each product's category when it was ordered."""
+    history = read_table(spark, data_dir, "product_type_history", schemas.PRODUCT_TYPE_HISTORY)
+    return categories.report_as_ordered(read_warehouse(spark, data_dir), history)
+
+
+def commission_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored commission of each month, split over product categories."""
+    return categories.commission_by_category(read_warehouse(spark, data_dir))
+
+
+def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five products that most buyers of a product also bought."""
+    return categories.also_bought(read_warehouse(spark, data_dir))
+
+
+def sort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly customer report in ascending order of its months."""
+    return report_plan.sort_by_period(report_plan.customer_report(read_warehouse(spark, data_dir)))

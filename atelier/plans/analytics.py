@@ -18,13 +18,13 @@ from atelier.plans.report import (
     customer_month_money,
     median_days,
 )
-from atelier.plans.star import customers, sale_lines
+from atelier.plans.star import customer_lines, customers, sale_lines
 from atelier.sources.tables import Warehouse
 
 
 def craftsman_report(wh: Warehouse) -> DataFrame:
     """Monthly seller report per craftsman_id and reporting month."""
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     group = ["craftsman_id", "report_period"]
     measures = lines.groupBy(*group).agg(
         F.sum("product_price").alias("_money"),
@@ -59,11 +59,6 @@ def craftsman_report(wh: Warehouse) -> DataFrame:
     )
 
 
-def _customer_lines(wh: Warehouse) -> DataFrame:
-    """Sale lines restricted to customers that exist in d_customer."""
-    return sale_lines(wh).join(wh.d_customer.select("customer_id"), "customer_id", "left_semi")
-
-
 def platform_revenue_by_month(wh: Warehouse) -> DataFrame:
     """Per month: lines, gross spend, commission as stored per customer-month,
     and distinct active customers and craftsmen.
@@ -71,7 +66,7 @@ def platform_revenue_by_month(wh: Warehouse) -> DataFrame:
     Both distinct counts come from pre-aggregated customer-month and
     craftsman-month tables, so no line is expanded or shuffled twice.
     """
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     per_customer = customer_month_money(lines)
     totals = per_customer.groupBy("report_period").agg(
         F.sum("count_order").cast("long").alias("orders"),
@@ -92,7 +87,7 @@ def platform_revenue_by_month(wh: Warehouse) -> DataFrame:
 
 def product_type_monthly(wh: Warehouse) -> DataFrame:
     """Lines and spend per month and exact product type, with the type's share."""
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     per_type = lines.groupBy("report_period", "product_type").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("product_price").cast("decimal(18,2)").alias("money"),
@@ -109,7 +104,7 @@ def product_type_monthly(wh: Warehouse) -> DataFrame:
 
 def report_reconciliation(wh: Warehouse, report: DataFrame) -> DataFrame:
     """Per month, report money and orders against the star join's."""
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     from_lines = lines.groupBy("report_period").agg(
         F.sum("product_price").cast("decimal(18,2)").alias("lines_money"),
         F.count(F.lit(1)).alias("lines_orders"),
@@ -134,7 +129,7 @@ def report_reconciliation(wh: Warehouse, report: DataFrame) -> DataFrame:
 
 def customer_cohorts(wh: Warehouse) -> DataFrame:
     """Retention by first-order month: members active in each later month."""
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     per_month = lines.groupBy("customer_id", "report_period").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("product_price").alias("_money")
     )
@@ -160,7 +155,7 @@ def customer_cohorts(wh: Warehouse) -> DataFrame:
 
 def top_craftsmen_overall(wh: Warehouse, k: int = 10) -> DataFrame:
     """The ``k`` craftsmen with most lines, ties to the smaller id."""
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     per = lines.groupBy("craftsman_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("product_price").cast("decimal(18,2)").alias("money"),
@@ -183,7 +178,7 @@ def _done_lines(lines: DataFrame) -> DataFrame:
 
 def completion_time_by_craftsman(wh: Warehouse) -> DataFrame:
     """Count, mean, exact median and maximum completion days of done lines."""
-    done = _done_lines(_customer_lines(wh))
+    done = _done_lines(customer_lines(wh))
     return done.groupBy("craftsman_id").agg(
         F.count(F.lit(1)).alias("done_orders"),
         F.avg("completion_days").cast("double").alias("mean_days"),
@@ -194,7 +189,7 @@ def completion_time_by_craftsman(wh: Warehouse) -> DataFrame:
 
 def completion_sla_by_month(wh: Warehouse, limits=(7, 14, 30)) -> DataFrame:
     """Share of done lines completed within each limit, per creation month."""
-    done = _done_lines(_customer_lines(wh))
+    done = _done_lines(customer_lines(wh))
     within = [
         F.count_if(F.col("completion_days") <= F.lit(d)).alias(f"within_{d}") for d in limits
     ]
@@ -206,7 +201,7 @@ def completion_sla_by_month(wh: Warehouse, limits=(7, 14, 30)) -> DataFrame:
 
 def customer_lifetime_value(wh: Warehouse) -> DataFrame:
     """Lifetime spend, orders, active months and first and last month."""
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     per_month = lines.groupBy("customer_id", "report_period").agg(
         F.count(F.lit(1)).alias("_n"), F.sum("product_price").alias("_money")
     )
@@ -231,7 +226,7 @@ def customer_lifetime_value(wh: Warehouse) -> DataFrame:
 
 def top_products_by_type_month(wh: Warehouse, k: int = 3) -> DataFrame:
     """The ``k`` most ordered products per month and exact product type."""
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     counts = count_by(lines, ["report_period", "product_type", "product_id"], "orders")
     ranked = top_k(
         counts, ["report_period", "product_type"], [F.desc("orders"), F.asc("product_id")], k
@@ -295,7 +290,7 @@ def category_month_over_month(wh: Warehouse) -> DataFrame:
     window runs over per-month totals, so each type's partition holds one
     row per month, never the order lines.
     """
-    lines = _customer_lines(wh)
+    lines = customer_lines(wh)
     monthly = lines.groupBy("product_type", "report_period").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("product_price").cast("decimal(18,2)").alias("money"),

@@ -82,6 +82,11 @@ def sale_lines(wh: Warehouse, facts: DataFrame | None = None) -> DataFrame:
     )
 
 
+def customer_lines(wh: Warehouse) -> DataFrame:
+    """Sale lines restricted to customers that exist in d_customer."""
+    return sale_lines(wh).join(wh.d_customer.select("customer_id"), "customer_id", "left_semi")
+
+
 def customers(wh: Warehouse) -> DataFrame:
     """Customer attributes and stamp, keyed by customer_id."""
     return wh.d_customer.select(

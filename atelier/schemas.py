@@ -97,6 +97,14 @@ WAREHOUSE_SCHEMAS = {
 }
 WAREHOUSE_TABLES = list(WAREHOUSE_SCHEMAS)
 
+# Each change of a product's type, with the stamp of the load that brought it.
+PRODUCT_TYPE_HISTORY = _struct(
+    T.StructField("change_id", T.LongType()),
+    _field(PRODUCT_FIELDS, "product_id"),
+    _field(PRODUCT_FIELDS, "product_type"),
+    LOAD_STAMP,
+)
+
 # Natural keys that identify a dimension row across sources.
 NATURAL_KEYS = {
     "d_craftsman": ["craftsman_name", "craftsman_email"],

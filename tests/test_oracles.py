@@ -49,6 +49,8 @@ ORACLES = {
     "affected_customer_history": "plans/sql/affected_customer_history.sql",
     "affected_report_periods": "plans/sql/affected_report_periods.sql",
     "category_month_over_month": "plans/sql/category_month_over_month.sql",
+    "category_report_as_ordered": "plans/sql/category_report_as_ordered.sql",
+    "also_bought": "plans/sql/also_bought.sql",
 }
 
 
