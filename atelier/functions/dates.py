@@ -60,6 +60,12 @@ def _month_number(period: Column) -> Column:
     return F.substring(period, 1, 4).cast("int") * 12 + F.substring(period, 6, 2).cast("int")
 
 
+def month_start(day: dt.date, months: int = 0) -> dt.date:
+    """The first day of the month ``months`` after (or before) that of ``day``."""
+    number = day.year * 12 + day.month - 1 + months
+    return dt.date(number // 12, number % 12 + 1, 1)
+
+
 def timestamp_literal(value) -> Column:
     """A wall-clock timestamp (``timestamp_ntz``) literal.
 

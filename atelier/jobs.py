@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from atelier import schemas
 from atelier.functions import completion_days, report_period
+from atelier.functions.dates import month_start
 from atelier.operators import sketches
 from atelier.operators.constraints import counts_frame
 from atelier.operators.merge import merge_dimension
@@ -30,6 +31,7 @@ from atelier.plans import forecast as forecast_plan
 from atelier.plans import load as load_plan
 from atelier.plans import model as model_plan
 from atelier.plans import refresh as refresh_plan
+from atelier.plans import repeat_purchase
 from atelier.plans import report as report_plan
 from atelier.plans.star import customer_lines, sale_lines
 from atelier.plans.star import order_lines as star_order_lines
@@ -526,3 +528,10 @@ def also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly customer report in ascending order of its months."""
     return report_plan.sort_by_period(report_plan.customer_report(read_warehouse(spark, data_dir)))
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: str, at: str = "2024-10-01") -> DataFrame:
+    """How likely each customer orders again within three months of ``at``, learnt from the year before."""
+    day = dt.date.fromisoformat(at)
+    cuts = [month_start(day, -months) for months in (3, 6, 9, 12)]
+    return repeat_purchase.repeat_probability(_lines(spark, data_dir), day, cuts)
