@@ -129,6 +129,16 @@ def _remove_made(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def release(kept: DataFrame) -> None:
+    """Remove the files of a table that ``WorkArea.keep`` returned, before its area is cleared.
+
+    Nothing computed from it may be left to compute. Other tables stay.
+    """
+    for folder in {file.rsplit("/", 1)[0] for file in kept.inputFiles()}:
+        for path in {path for path in _made if folder.endswith(path.removeprefix("file:"))}:
+            _remove_made(kept.sparkSession, path)
+
+
 class VersionedTable:
     """A table whose every write is a new, atomically committed version."""
 
@@ -328,6 +338,10 @@ class WorkArea:
             self._count += 1
             path = f"{self.root}/{self._count:03d}-{name}"
         df.write.mode("errorifexists").parquet(path)
+        _made.add(path)
+        # What was shuffled for this table isn't read again. Spark deletes such
+        # files once the JVM notices, which a long job's small heap use delays.
+        self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.parquet(path)
 
     def __enter__(self) -> WorkArea:
