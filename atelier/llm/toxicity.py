@@ -8,8 +8,8 @@ would mean overfitting.
 
 The features of a document are which of its words and beginnings of words are
 telling, i.e. differ in frequency between the examples and the unlabelled text. Counting and scoring
-run on the executors; the driver sees ``SAMPLE`` documents of each kind at most (on
-average), reduced to those features.
+run on the executors, over all text; the driver sees ``SAMPLE`` documents of each
+kind at most (on average), reduced to those features.
 """
 
 from __future__ import annotations
@@ -101,11 +101,27 @@ def _fit(rows: np.ndarray, words_at: np.ndarray, toxic: np.ndarray, prior: float
     return weights[:-1], float(weights[-1])
 
 
+def _frequencies(texts: DataFrame) -> DataFrame:
+    """(word, n): in how many of ``texts`` each word and each beginning occurs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(0)):
+                at, hashes = _documents(data, offsets, None)
+                new = np.append(True, (hashes[1:] != hashes[:-1]) | (at[1:] != at[:-1]))[: len(at)]
+                found, counts = np.unique(hashes[new], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], ["word", "n"])
+
+    return map_batches(texts.select("text"), run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
 def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, keep: Keep, sample: int = SAMPLE, features: int = FEATURES) -> ToxicityModel:
     """Learn from the column text of confirmed ``toxic`` and of ``unlabelled`` documents.
 
-    ``prior`` is the share of toxic documents in ``unlabelled``. Without toxic
-    examples every score is the prior.
+    ``prior`` is the share of toxic documents in ``unlabelled``. Words are
+    counted in all documents; weights are fitted on about ``sample`` of each
+    kind, chosen by a hash of all columns given. Without toxic examples every
+    score is the prior.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,18 +131,18 @@ def train(toxic: DataFrame, unlabelled: DataFrame, prior: float, keep: Keep, sam
                 counts = np.bincount(at, minlength=len(offsets) - 1)
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(counts)), list_array(hashes, counts)], ["toxic", "words"])
 
-    def some(df: DataFrame, label: bool) -> DataFrame:
-        share = min(1.0, sample / max(df.count(), 1))
-        picked = F.pmod(F.xxhash64("text", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000)
+    def some(df: DataFrame, label: bool, size: int) -> DataFrame:
+        picked = F.pmod(F.xxhash64(*df.columns, F.lit(7)), F.lit(1_000_000)) < int(min(1.0, sample / max(size, 1)) * 1_000_000)
         return df.where(picked).select(F.lit(label).alias("toxic"), "text")
 
     prior = min(max(prior, 1e-4), 0.999)
-    rows = keep(map_batches(some(toxic, True).unionByName(some(unlabelled, False)), run, "toxic boolean, words array<long>"))
-    sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    positives, others = max(sizes.get(True, 0), 1), max(sizes.get(False, 0), 1)
-    counts = rows.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
-        F.count_if("toxic").alias("p"), F.count_if(~F.col("toxic")).alias("u")
+    positives, others = max(toxic.count(), 1), max(unlabelled.count(), 1)
+    rows = keep(map_batches(some(toxic, True, positives).unionByName(some(unlabelled, False, others)), run, "toxic boolean, words array<long>"))
+    none = F.lit(0).cast("long")
+    counts = _frequencies(toxic).select("word", F.col("n").alias("p"), none.alias("u")).unionByName(
+        _frequencies(unlabelled).select("word", none.alias("p"), F.col("n").alias("u"))
     )
+    counts = counts.groupBy("word").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
     p, u = F.col("p") / positives, F.col("u") / others
     telling = F.abs(p - u) / F.sqrt((F.col("p") + F.col("u") + 1) / (positives + others)) * (positives * others / (positives + others)) ** 0.5
     best = counts.where("p + u >= 5").withColumn("telling", telling).where(F.col("telling") > APART).orderBy(F.desc("telling"), "word").limit(features)
@@ -176,14 +192,16 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
     return F.pmod(F.crc32(F.col(doc_id).cast("string") if isinstance(doc_id, str) else doc_id), F.lit(4)) == 2
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame, keep: Keep) -> ToxicityModel:
-    """Train on the toxic documents of ``labels`` (doc_id, toxic) and all other text as unlabelled.
+def train_on_labels(docs: DataFrame, labels: DataFrame, keep: Keep, sample: int = SAMPLE) -> ToxicityModel:
+    """Train on toxic documents of ``labels`` (doc_id, toxic) and all other text as unlabelled.
 
     Held-out rows take no part. The prior is the share of toxic rows among
     the labelled ones. A label counts once for each document; NULL labels are none.
+    Of the toxic documents ``sample`` are learnt from, or all if there are fewer.
+    Their ids are sent to every task, so that texts stay where they lie.
     """
     learnt = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic")).dropna()
     prior = learnt.agg(F.avg("toxic")).first()[0] or 0.0
     texts = docs.where(~held_out()).select("doc_id", "text")
-    toxic = keep(texts.join(learnt.where("toxic = 1"), "doc_id", "left_semi"))
-    return train(toxic.select("text"), texts.select("text"), prior, keep)
+    chosen = learnt.where("toxic = 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample).select("doc_id")
+    return train(keep(texts.join(F.broadcast(chosen), "doc_id", "left_semi")), texts, prior, keep)
