@@ -10,7 +10,8 @@ small:
   product. Long n-grams come first, since unrelated texts seldom share them,
   and the most frequent ones last, so that passages which many documents
   share seldom enter the product.
-* Sets whose sizes differ by more than the factor t can't be similar.
+* Sets whose sizes differ by more than the factor t can't be similar. Nor can
+  sets that have too few n-grams left from their first shared one on.
 * A pair sharing c of these columns shares ``c + max(n - first)`` at most;
   pairs below the overlap that their sizes ask for go before the full count.
 
@@ -123,9 +124,9 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
     columns = keep(shingle_sets(docs, size, leading).select("doc_id", "n_shingles", "shingles"))
     postings = keep(
         shared_postings(
-            columns.join(kept, columns.doc_id == kept.id, "left_semi").select(
-                F.explode("shingles").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size")
-            )
+            columns.join(kept, columns.doc_id == kept.id, "left_semi")
+            .select(F.posexplode("shingles").alias("place", "key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
+            .select("key", "id", "size", (F.col("size") - F.col("place")).alias("room"))
         )
     )
 
@@ -135,10 +136,9 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
 
     def verify(pairs: DataFrame) -> DataFrame:
         one, two = (columns.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_first")) for c in "ab")
-        counted = pairs.where("shared IS NOT NULL").where(possible(F.col("shared"))).select("a", "b")
-        others = pairs.where("shared IS NULL").join(one, "a").join(two, "b")
-        others = others.where(possible(F.size(F.array_intersect("a_first", "b_first")))).select("a", "b")
-        pairs = keep(counted.unionByName(others).distinct())
+        pairs = keep(
+            pairs.join(one, "a").join(two, "b").where(possible(F.size(F.array_intersect("a_first", "b_first")))).select("a", "b")
+        )
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = keep(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size).select("doc_id", "n_shingles", "shingles"))
         one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("x"))
@@ -150,7 +150,13 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
             .where(overlap * 100 >= (F.col("n") + F.col("m") - overlap) * percent)
         )
 
-    labels = link_groups(postings, percent, verify, keep)
+    def tokens(ids: DataFrame) -> DataFrame:
+        found = shingle_sets(docs.join(ids, docs.doc_id == ids.id, "left_semi"), size)
+        n = F.col("n_shingles")
+        want = n - F.ceil(n * percent / 100 - 1e-6) + 1
+        return found.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), F.explode("shingles").alias("token"), want.alias("want"))
+
+    labels = link_groups(postings, percent, verify, keep, tokens)
     labelled = classes.join(labels, "id", "left").select(
         "n_shingles", "d1", "d2", F.coalesce("component", "id").alias("component_id")
     )

@@ -6,20 +6,29 @@ group of near copies. Here each key's items are first compared with one
 anchor, and the components that arise are merged. Pairs inside a component
 need no further look, so what is left for the full comparison are keys whose
 items lie in several components, and there only pairs across components.
-No similar pair across components is left out, so the components are those
-of all similar pairs.
+
+A key that very many items share although they aren't similar is split before
+that: its items are compared only if they share one more token, out of those
+that are rarest among the items of this key. No similar pair across components
+is left out, so the components are those of all similar pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from atelier.operators.components import Keep, components_of_links
+from atelier.sources.tables import release
 
 Verify = Callable[[DataFrame], DataFrame]
+#: Given a column id, the tokens of these items and how many of each item's any order must keep: id, token, want.
+Tokens = Callable[[DataFrame], DataFrame]
+
+#: A key with more pairs than this is split.
+PAIRS = 1_000_000
 
 
 def shared_postings(postings: DataFrame) -> DataFrame:
@@ -28,15 +37,23 @@ def shared_postings(postings: DataFrame) -> DataFrame:
     return postings.join(spread.where("lo != hi").select("key"), "key")
 
 
-def _close(a: str, b: str, percent: int) -> Column:
-    return F.least(a, b) * 100 >= F.greatest(a, b) * percent
+ITEM = ["id", "size", "component", "room"]
+
 
+def _possible(percent: int) -> Column:
+    """Whether items ``one`` and ``two`` of different components may be similar, going by this key alone."""
+    sizes, room = F.col("one.size") + F.col("two.size"), F.least("one.room", "two.room")
+    close = F.least("one.size", "two.size") * 100 >= F.greatest("one.size", "two.size") * percent
+    # Of the first key that two sets share, no more than ``room`` can be shared from there on.
+    enough = room.isNull() | (room * (100 + percent) >= sizes * percent)
+    return (F.col("one.component") != F.col("two.component")) & close & enough
 
-def _distinct_pairs(rows: DataFrame, shared: Column) -> DataFrame:
-    """Each pair once, with its shared keys, the sum of its sizes and the larger size."""
+
+def _distinct_pairs(rows: DataFrame) -> DataFrame:
+    """Each pair once, with the sum of its sizes and the larger size."""
     total, larger = F.col("one.size") + F.col("two.size"), F.greatest("one.size", "two.size")
     return rows.groupBy(F.least("one.id", "two.id").alias("a"), F.greatest("one.id", "two.id").alias("b")).agg(
-        shared.alias("shared"), F.min(total).alias("total"), F.max(larger).alias("larger")
+        F.min(total).alias("total"), F.max(larger).alias("larger")
     )
 
 
@@ -51,53 +68,81 @@ def _spread(postings: DataFrame) -> DataFrame:
     )
 
 
-def link_groups(postings: DataFrame, percent: int, verify: Verify, keep: Keep) -> DataFrame:
+def _anchored(still: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of each key's items with one of them, drawn anew for each key and ``turn``."""
+    drawn = F.min(F.struct(F.xxhash64("id", "key", F.lit(turn)).alias("h"), *ITEM)).alias("two")
+    pairs = still.select("key", F.struct(*ITEM).alias("one")).join(still.groupBy("key").agg(drawn), "key").where(_possible(percent))
+    return _distinct_pairs(pairs)
+
+
+def _across(still: DataFrame, percent: int) -> DataFrame:
+    """All pairs of each key's items across components."""
+    one = still.where("component != main").select("key", "main", F.struct(*ITEM).alias("one"))
+    pairs = one.join(still.select("key", F.struct(*ITEM).alias("two")), "key").where(
+        _possible(percent) & ((F.col("two.component") == F.col("main")) | (F.col("one.id") < F.col("two.id")))
+    )
+    return _distinct_pairs(pairs)
+
+
+def _split(hot: DataFrame, tokens: Tokens) -> DataFrame:
+    """Postings under a key and one more token each, the items' rarest among those of the key."""
+    held = hot.join(tokens(hot.select("id").distinct()), "id")
+    counts = held.groupBy("key", "token").agg(F.count("id").alias("_n"))
+    rank = F.row_number().over(Window.partitionBy("key", "id").orderBy("_n", "token"))
+    rarest = held.join(counts.where("_n > 1"), ["key", "token"], "left").withColumn("_n", F.coalesce("_n", F.lit(1)))
+    kept = rarest.withColumn("_rank", rank).where((F.col("_rank") <= F.col("want")) & (F.col("_n") > 1))
+    return kept.select(F.xxhash64("key", "token").alias("key"), "id", "size", F.lit(None).cast("long").alias("room"))
+
+
+def link_groups(
+    postings: DataFrame, percent: int, verify: Verify, keep: Keep, tokens: Tokens | None = None, most: int = PAIRS
+) -> DataFrame:
     """(id, component) of all ids linked to another; component is the smallest id.
 
     ``postings`` has columns key, id, size, written to storage and limited to
     shared keys. Similar items share a key, and the smaller has at least
     ``percent`` hundredths of the larger one's size. ``verify`` gets distinct
-    candidate pairs (a, b, shared, total, larger) and returns those that are
-    similar. ``shared`` is the number of keys in common, or NULL where not all
-    were counted; ``total`` and ``larger`` are the sum and the maximum of both
-    sizes.
+    candidate pairs (a, b, total, larger) and returns those that are
+    similar. A column room may say how many of the item's keys, under the order
+    by which keys were chosen, are left from this one on, itself included; it
+    is for items that are sets with at least ``percent`` hundredths of their union in common.
+    ``total`` and ``larger`` are the sum and the maximum of both
+    sizes. Keys with over ``most`` pairs left are split by ``tokens``, if given:
+    whatever order puts them in, similar items of one key must share one of
+    their first ``want`` tokens.
     """
-    links = labels = None
-    still, before = postings.withColumn("component", F.col("id")), None
+    links, labels, before, turn = None, None, None, 0
+    if "room" not in postings.columns:
+        postings = postings.withColumn("room", F.lit(None).cast("long"))
+    source = postings
     while True:
-        spread = keep(_spread(still))
+        placed = source.withColumn("component", F.col("id"))
+        if labels is not None:
+            placed = source.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        spread = keep(_spread(placed))
         left, rows = spread.agg(F.sum(F.col("rest") * F.col("rows")), F.sum("rows")).first()
         if not left:
-            break
-        still = keep(still.join(spread, "key"))
-        item = F.struct("id", "size", "component")
-        done = left <= 4 * rows or before is not None and left > before // 2
-        if done:
-            one = still.where("component != main").select("key", "main", item.alias("one"))
-            pairs = one.join(still.select("key", item.alias("two")), "key").where(
-                (F.col("one.component") != F.col("two.component"))
-                & _close("one.size", "two.size", percent)
-                & ((F.col("two.component") == F.col("main")) | (F.col("one.id") < F.col("two.id")))
-            )
-            pairs = _distinct_pairs(pairs, F.count("key"))
+            return postings.select("id", F.col("id").alias("component")).limit(0) if labels is None else labels
+        still = keep(placed.join(spread, "key"))
+        if source is not postings:
+            release(source)
+        last = left <= 4 * rows or turn > 0 and left > before // 2
+        turn += 1
+        hot = None
+        if last:
+            large = F.col("rest") * F.col("rows") > most
+            if tokens is not None and spread.where(large).limit(1).count():
+                hot = keep(_split(still.where(large).select("key", "id", "size"), tokens))
+            pairs = _across(still if hot is None else still.where(~large), percent)
         else:
-            salt = F.xxhash64("id", F.lit(0 if before is None else before))
-            anchor = still.groupBy("key").agg(F.min(F.struct(salt.alias("h"), "id", "size", "component")).alias("two"))
-            pairs = (
-                still.select("key", item.alias("one"))
-                .join(anchor, "key")
-                .where((F.col("one.component") != F.col("two.component")) & _close("one.size", "two.size", percent))
-            )
-            pairs = _distinct_pairs(pairs, F.max(F.lit(None).cast("long")))
+            pairs = _anchored(still, percent, turn)
         found = verify(pairs).select("a", "b")
         links = keep(found if links is None else links.unionByName(found))
         labels = components_of_links(links, keep)
-        if done:
-            break
-        before = left
-        still = still.select("key", "id", "size").join(labels, "id", "left").select(
-            "key", "id", "size", F.coalesce("component", "id").alias("component")
-        )
-    if labels is None:
-        return postings.select("id", F.col("id").alias("component")).limit(0)
-    return labels
+        release(spread)
+        if last and hot is None:
+            return labels
+        if hot is None:
+            source, before = still.select("key", "id", "size", "room"), left
+        else:
+            source, tokens, turn = hot, None, 0
