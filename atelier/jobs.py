@@ -31,7 +31,7 @@ from atelier.plans import forecast as forecast_plan
 from atelier.plans import load as load_plan
 from atelier.plans import model as model_plan
 from atelier.plans import refresh as refresh_plan
-from atelier.plans import repeat_purchase
+from atelier.plans import people, repeat_purchase
 from atelier.plans import report as report_plan
 from atelier.plans.star import customer_lines, sale_lines
 from atelier.plans.star import order_lines as star_order_lines
@@ -535,3 +535,19 @@ def repeat_purchase_model(spark: SparkSession, data_dir: str, at: str = "2024-10
     day = dt.date.fromisoformat(at)
     cuts = [month_start(day, -months) for months in (3, 6, 9, 12)]
     return repeat_purchase.repeat_probability(_lines(spark, data_dir), day, cuts)
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer scored by how recently, how often and for how much they order."""
+    work = WorkArea(spark, scratch_path(spark, "segments"))
+    return people.customer_segments(read_warehouse(spark, data_dir), work.keep)
+
+
+def craftsman_workload(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """How many orders each craftsman had in work at once, month by month."""
+    return people.craftsman_workload(read_warehouse(spark, data_dir), dt.date.fromisoformat(as_of))
+
+
+def settle_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each monthly run pays each craftsman, late orders included."""
+    return people.settle_craftsmen(read_warehouse(spark, data_dir))

@@ -51,6 +51,9 @@ ORACLES = {
     "category_month_over_month": "plans/sql/category_month_over_month.sql",
     "category_report_as_ordered": "plans/sql/category_report_as_ordered.sql",
     "also_bought": "plans/sql/also_bought.sql",
+    "customer_segments": "plans/sql/customer_segments.sql",
+    "craftsman_workload": "plans/sql/craftsman_workload.sql",
+    "settle_craftsmen": "plans/sql/settle_craftsmen.sql",
 }
 
 
