@@ -47,10 +47,14 @@ def _folded_letters() -> tuple[str, str]:
     return "".join(letters), "".join(c.casefold() for c in letters)
 
 
-def normalized_email(email) -> Column:
-    """An email without leading or trailing white space, with case folded.
+def lower_email(email) -> Column:
+    """An email in lower case, without leading or trailing white space.
 
     White space is Unicode white space, not only ASCII blanks.
     """
-    stripped = F.regexp_replace(_col(email), r"(?U)^\s+|\s+$", "")
-    return F.translate(F.lower(stripped), *_folded_letters())
+    return F.lower(F.regexp_replace(_col(email), r"(?U)^\s+|\s+$", ""))
+
+
+def normalized_email(email) -> Column:
+    """An email without leading or trailing white space, with case folded."""
+    return F.translate(lower_email(email), *_folded_letters())

@@ -31,7 +31,7 @@ from atelier.plans import forecast as forecast_plan
 from atelier.plans import load as load_plan
 from atelier.plans import model as model_plan
 from atelier.plans import refresh as refresh_plan
-from atelier.plans import people, repeat_purchase
+from atelier.plans import order_consolidation, people, repeat_purchase
 from atelier.plans import report as report_plan
 from atelier.plans.star import customer_lines, sale_lines
 from atelier.plans.star import order_lines as star_order_lines
@@ -551,3 +551,11 @@ def craftsman_workload(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
 def settle_craftsmen(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each monthly run pays each craftsman, late orders included."""
     return people.settle_craftsmen(read_warehouse(spark, data_dir))
+
+
+def consolidate_orders(spark: SparkSession, data_dir: str, run_ts=LOAD_TIME, out_dir=None) -> DataFrame:
+    """Load the batch so that an order which several sources send is stored once; continues ``out_dir``."""
+    root = _out(spark, out_dir, "orders-once")
+    if not load_plan.warehouse_tables(spark, root)["f_order"].exists():
+        load_plan.store_warehouse(spark, read_warehouse(spark, data_dir), root)
+    return order_consolidation.load_orders_once(spark, read_sources(spark, data_dir), root, _ts(run_ts))

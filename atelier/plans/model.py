@@ -75,7 +75,7 @@ def predict_completion_days(wh: Warehouse, split_date: str = "2024-07-01") -> Da
     overall = _histograms(train.withColumn("_all", F.lit(1)), ["_all"]).first()
     overall_hist = F.array(
         *[F.struct(F.lit(e["d"]).alias("d"), F.lit(e["c"]).alias("c")) for e in (overall["hist"] if overall else [])]
-    )
+    ).cast("array<struct<d:int,c:bigint>>")
     scored = test.join(per_craftsman, "craftsman_id", "left").withColumn(
         "_h", F.datediff(F.lit(snapshot_day), F.col("order_created_date"))
     )

@@ -76,8 +76,9 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
             # parent is the configured shared folder.
             root = root.rsplit("/", 1)[0]
     if not root and required:
-        # Unset: fall back to a folder beside the catalog's managed tables,
-        # which a cluster keeps on shared storage, and record it.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        # One machine: use a folder beside the catalog's managed tables.
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)

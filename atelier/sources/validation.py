@@ -10,7 +10,7 @@ Checks (a row may fail several):
 
 Failing rows are written once to a quarantine table, tagged with table and
 check and carrying the row as JSON; the counts are then read from that
-table, so the sources are scanned once per check and never collected.
+table, so the sources are never collected.
 """
 
 from __future__ import annotations
@@ -66,43 +66,52 @@ def checks_for(table: str, columns: list[str]) -> list[str]:
     return out
 
 
-def _tagged(df: DataFrame, table: str, check: str) -> DataFrame:
-    return df.select(
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check"),
-        F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("row"),
-    )
+def _tagged(df: DataFrame, table: str, check: F.Column, columns: list[str]) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), check.alias("check"), F.to_json(F.struct(*columns)).alias("row"))
+
+
+def _any_null(columns: list[str]) -> F.Column:
+    found = F.lit(False)
+    for c in columns:
+        found = found | F.col(c).isNull()
+    return found
+
+
+def row_checks(table: str, columns: list[str]) -> dict[str, F.Column]:
+    """The checks that a row fails by its own values."""
+    out = {"null_key": _any_null([c for c in NATURAL_KEY_PARTS if c in columns])}
+    if table in ORDER_TABLES:
+        out["bad_status"] = F.col("order_status").isNull() | ~F.col("order_status").isin(*KNOWN_STATUSES)
+        out["early_completion"] = F.col("order_completion_date") < F.col("order_created_date")
+    if table in PARTNERS:
+        # A row without the partner's id has no partner; it isn't looked up.
+        out["no_partner"] = _any_null([c for _, on in PARTNERS[table] for c in on])
+    return out
 
 
 def failing_rows(sources: dict[str, DataFrame]) -> DataFrame:
-    """All failing rows of all tables, tagged with table and check."""
+    """All failing rows of all tables, tagged with table and check.
+
+    A table is read once for all checks of single rows, once for repeated rows
+    and once to look up partners.
+    """
     parts = []
     for table, df in sources.items():
         cols = df.columns
-        keys = [c for c in NATURAL_KEY_PARTS if c in cols]
-        if keys:
-            cond = F.lit(False)
-            for c in keys:
-                cond = cond | F.col(c).isNull()
-            parts.append(_tagged(df.where(cond), table, "null_key"))
+        failed = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for name, cond in row_checks(table, cols).items()]))
+        rows = df.select(*cols, F.explode(failed).alias("_check"))
+        parts.append(_tagged(rows, table, F.col("_check"), cols))
         copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1")
         extra = copies.withColumn("_extra", F.explode(F.sequence(F.lit(2), F.col("_copies"))))
-        parts.append(_tagged(extra.select(*cols), table, "repeated_row"))
-        if table in ORDER_TABLES:
-            bad = F.col("order_status").isNull() | ~F.col("order_status").isin(*KNOWN_STATUSES)
-            parts.append(_tagged(df.where(bad), table, "bad_status"))
-            early = F.col("order_completion_date") < F.col("order_created_date")
-            parts.append(_tagged(df.where(early), table, "early_completion"))
+        parts.append(_tagged(extra, table, F.lit("repeated_row"), cols))
         if table in PARTNERS:
             # Flag partner presence per side, so a row lacking both counts once.
-            flagged = df
+            flagged, missing = df.where(~_any_null([c for _, on in PARTNERS[table] for c in on])), F.lit(False)
             for side, on in PARTNERS[table]:
                 present = sources[side].select(*on).distinct().withColumn(f"_has_{side}", F.lit(True))
                 flagged = flagged.join(present, on, "left")
-            cond = F.lit(False)
-            for side, _ in PARTNERS[table]:
-                cond = cond | F.col(f"_has_{side}").isNull()
-            parts.append(_tagged(flagged.where(cond).select(*cols), table, "no_partner"))
+                missing = missing | F.col(f"_has_{side}").isNull()
+            parts.append(_tagged(flagged.where(missing), table, F.lit("no_partner"), cols))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

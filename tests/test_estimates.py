@@ -187,3 +187,21 @@ def test_source_checks_match_brute_force(spark, odd_dir):
         pd.isna(p) or pd.isna(c) or (int(p), int(c)) not in pairs for p, c in zip(oc["product_id"], oc["craftsman_id"])
     )
     assert got[("craft_market_orders_customers", "no_partner")] == lacking
+
+
+def test_completion_model_without_earlier_orders(spark):
+    orders = [(1, 1, 10, 1, dt.date(2024, 8, 1), dt.date(2024, 8, 4), "done")]
+    wh = warehouse_from_rows(spark, orders, [(1, "toys", "5.00")], stamp=dt.datetime(2024, 9, 1))
+    assert [tuple(r) for r in model_plan.predict_completion_days(wh).collect()] == [(1, 31.0)]
+
+
+def test_forecast_beats_repeating_the_last_month(spark, mid_dir):
+    wh = read_warehouse(spark, mid_dir)
+    actual = {(r.product_type, r.report_period): float(r.gross) for r in forecast_plan.monthly_gross(wh).collect()}
+    errors = Counter()
+    for last in ("2024-03", "2024-06", "2024-09"):
+        for row in forecast_plan.forecast_monthly_money(wh, horizon=3, last_period=last).collect():
+            real = actual.get((row.product_type, row.report_period), 0.0)
+            errors["forecast"] += abs(float(row.gross_forecast) - real)
+            errors["repeated"] += abs(actual.get((row.product_type, last), 0.0) - real)
+    assert errors["forecast"] < errors["repeated"]
