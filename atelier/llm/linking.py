@@ -69,8 +69,12 @@ def _spread(postings: DataFrame) -> DataFrame:
 
 
 def _anchored(still: DataFrame, percent: int, turn: int) -> DataFrame:
-    """Pairs of each key's items with one of them, drawn anew for each key and ``turn``."""
-    drawn = F.min(F.struct(F.xxhash64("id", "key", F.lit(turn)).alias("h"), *ITEM)).alias("two")
+    """Pairs of each key's items with one of them, drawn anew for each ``turn``.
+
+    Items with many keys in common have the same one for all, so that they are
+    compared once.
+    """
+    drawn = F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("h"), *ITEM)).alias("two")
     pairs = still.select("key", F.struct(*ITEM).alias("one")).join(still.groupBy("key").agg(drawn), "key").where(_possible(percent))
     return _distinct_pairs(pairs)
 
