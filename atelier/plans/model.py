@@ -9,10 +9,10 @@ days that are at most ``h`` (all craftsmen's days when the craftsman has no
 training row). For old orders this is the plain craftsman median; for
 recent ones it corrects the bias a plain median has.
 
-Each craftsman's training data are reduced to a histogram of distinct day
-values (bounded by the range of days, not by the number of orders); the
-conditional median is read from the cumulative histogram with array
-functions, so no Python runs per row and no pairs of orders are formed.
+Training data are reduced to distinct day values with their counts, and the
+questions to distinct pairs of craftsman and ``h``. Both are bounded by the
+range of days, not by the number of orders. One running window finds the median
+of each craftsman's days up to every value, and another answers the questions.
 """
 
 from __future__ import annotations
@@ -38,27 +38,32 @@ def done_lines(wh: Warehouse) -> DataFrame:
     )
 
 
-def _histograms(train: DataFrame, group: list[str]) -> DataFrame:
-    """Per group: sorted distinct days with cumulative counts, and the total."""
-    hist = train.groupBy(*group, "completion_days").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*group).orderBy("completion_days")
-    cum = hist.withColumn("cum", F.sum("n").over(w))
-    return cum.groupBy(*group).agg(
-        F.array_sort(F.collect_list(F.struct(F.col("completion_days").alias("d"), F.col("cum").alias("c")))).alias("hist"),
-        F.sum("n").alias("total"),
+def _running_medians(train: DataFrame, group: list[str]) -> DataFrame:
+    """Per group and distinct day value: the lower median of the days not above it."""
+    days = train.groupBy(*group, "completion_days").agg(F.count(F.lit(1)).alias("n"))
+    counted = days.withColumn("upto", F.sum("n").over(Window.partitionBy(*group).orderBy("completion_days")))
+    # The median up to a day is the first day whose running count reaches half of that day's.
+    none = F.lit(None).cast("int")
+    reached = counted.select(*group, F.col("upto").alias("at"), F.col("completion_days").alias("day"), none.alias("asked"))
+    halves = counted.select(*group, F.ceil(F.col("upto") / 2).alias("at"), none.alias("day"), F.col("completion_days").alias("asked"))
+    first = F.min("day").over(Window.partitionBy(*group).orderBy(F.desc("at")))
+    return reached.unionByName(halves).withColumn("median", first).where("asked IS NOT NULL").select(
+        *group, F.col("asked").alias("day"), "median"
     )
 
 
-def _conditional_median(hist: F.Column, horizon: F.Column) -> F.Column:
-    """Lower median of the histogram's days not above ``horizon``.
+def _conditional_medians(train: DataFrame, asked: DataFrame, group: list[str], name: str) -> DataFrame:
+    """For each distinct group and ``_h`` of ``asked``: the median of its days up to ``_h``, and of all its days.
 
-    NULL when no day is at or below the horizon.
+    The columns are ``name`` and ``name``_all; they are NULL without such a day.
     """
-    below = F.filter(hist, lambda x: x["d"] <= horizon)
-    count = F.aggregate(below, F.lit(0).cast("long"), lambda acc, x: F.greatest(acc, x["c"]))
-    half = F.ceil(count / F.lit(2))
-    reached = F.filter(below, lambda x: x["c"] >= half)
-    return F.when(count > 0, F.array_min(F.transform(reached, lambda x: x["d"])))
+    questions = asked.select(*group, F.col("_h").alias("day"), F.lit(None).cast("int").alias("median")).distinct()
+    both = _running_medians(train, group).withColumn("_asked", F.lit(False)).unionByName(questions.withColumn("_asked", F.lit(True)))
+    # A running median never falls, so the latest one is the largest.
+    upto = F.max("median").over(Window.partitionBy(*group).orderBy("day"))
+    total = F.max("median").over(Window.partitionBy(*group))
+    answered = both.select(*group, F.col("day").alias("_h"), "_asked", upto.alias(name), total.alias(f"{name}_all"))
+    return answered.where("_asked").drop("_asked")
 
 
 def predict_completion_days(wh: Warehouse, split_date: str = "2024-07-01") -> DataFrame:
@@ -69,25 +74,12 @@ def predict_completion_days(wh: Warehouse, split_date: str = "2024-07-01") -> Da
     train = lines.where(F.col("order_created_date") < split)
     test = lines.where(F.col("order_created_date") >= split)
 
-    per_craftsman = _histograms(train, ["craftsman_id"])
-    # All craftsmen's histogram: one entry per distinct day value, so it is
-    # small whatever the number of orders, and travels as a literal.
-    overall = _histograms(train.withColumn("_all", F.lit(1)), ["_all"]).first()
-    overall_hist = F.array(
-        *[F.struct(F.lit(e["d"]).alias("d"), F.lit(e["c"]).alias("c")) for e in (overall["hist"] if overall else [])]
-    ).cast("array<struct<d:int,c:bigint>>")
-    scored = test.join(per_craftsman, "craftsman_id", "left").withColumn(
-        "_h", F.datediff(F.lit(snapshot_day), F.col("order_created_date"))
-    )
-    own = _conditional_median(F.col("hist"), F.col("_h"))
-    everyone = _conditional_median(overall_hist, F.col("_h"))
-    unconditional = _conditional_median(F.col("hist"), F.lit(1 << 30))
-    prediction = F.coalesce(
-        own,
-        F.least(unconditional, F.col("_h")),
-        everyone,
-        F.col("_h"),
-    )
+    test = test.withColumn("_h", F.datediff(F.lit(snapshot_day), F.col("order_created_date")))
+    asked = test.select("craftsman_id", "_h").distinct()
+    own = _conditional_medians(train, asked, ["craftsman_id"], "_own")
+    everyone = _conditional_medians(train, asked, [], "_everyone")
+    scored = test.join(own, ["craftsman_id", "_h"], "left").join(everyone, "_h", "left")
+    prediction = F.coalesce("_own", F.least("_own_all", "_h"), "_everyone", "_h")
     return scored.select("order_id", prediction.cast("double").alias("predicted_days"))
 
 

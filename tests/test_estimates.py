@@ -195,6 +195,17 @@ def test_completion_model_without_earlier_orders(spark):
     assert [tuple(r) for r in model_plan.predict_completion_days(wh).collect()] == [(1, 31.0)]
 
 
+def test_completion_model_with_very_many_day_values(spark):
+    # Made-up history: orders that took 1, 2, ... 4000 days, so those of at most h days have the median ceil(h / 2).
+    first, split = dt.date(2013, 1, 1), dt.date(2024, 7, 1)
+    old = [(k, 1, 10, 1, first, first + dt.timedelta(k), "done") for k in range(1, 4001)]
+    days = [split + dt.timedelta(k % 150) for k in range(3000)]
+    new = [(5000 + k, 1, 10, 1, d, d + dt.timedelta(1), "done") for k, d in enumerate(days)]
+    wh = warehouse_from_rows(spark, old + new, [(1, "toys", "5.00")], stamp=dt.datetime(2025, 1, 1))
+    got = dict(model_plan.predict_completion_days(wh).collect())
+    assert got == {5000 + k: float(-((d - dt.date(2025, 1, 1)).days // 2)) for k, d in enumerate(days)}
+
+
 def test_forecast_beats_repeating_the_last_month(spark, mid_dir):
     wh = read_warehouse(spark, mid_dir)
     actual = {(r.product_type, r.report_period): float(r.gross) for r in forecast_plan.monthly_gross(wh).collect()}
