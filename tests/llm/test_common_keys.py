@@ -46,3 +46,19 @@ def test_passage_common_to_unlike_documents(spark, keep, monkeypatch):
     found = jaccard_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), keep)
     linked = {r.doc_id: r.component_id for r in found.where(F.col("component_id") != F.col("doc_id")).collect()}
     assert linked == {k: k - 1 for k, _ in rows if k % 2}
+
+
+def test_postings_are_not_copied_before_the_first_links(spark, keep):
+    written, postings = [], keep(spark.range(10).selectExpr("7L AS key", "id", "5L AS size"))
+
+    def noted(df):
+        written.append(set(df.columns))
+        return keep(df)
+
+    def verify(pairs):
+        written.append("compared")
+        return pairs.select("a", "b")
+
+    groups = {tuple(r) for r in linking.link_groups(postings, 80, verify, noted).collect()}
+    assert groups == {(k, 0) for k in range(10)}
+    assert not any({"key", "id"} <= columns for columns in written[: written.index("compared")])
