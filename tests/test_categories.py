@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, permutations
 from pathlib import Path
 
 import pytest
 
 import atelier.plans as plans_pkg
 from atelier import jobs, schemas
+from atelier.operators import cooccurrence
 from atelier.operators.cooccurrence import shared_groups
 from atelier.plans import categories
 from comparing import data_root, duck
@@ -61,6 +62,23 @@ def test_large_groups_in_blocks_equal_all_pairs(spark, block):
     assert {(r.a, r.b): r.shared for r in found} == wanted
 
 
+@pytest.mark.parametrize("pairs", [50, 4_000_000])
+def test_most_shared_items_are_counted_without_a_row_for_each_pair(spark, monkeypatch, pairs):
+    monkeypatch.setattr(cooccurrence, "PAIRS", pairs)
+    groups = {1: range(60), 2: range(0, 60, 3), 3: [5], 4: range(30, 70), 5: [7, 9]}
+    rows = [(g, item) for g, items in groups.items() for item in items]
+    members = spark.createDataFrame(rows, "g long, item long")
+    found = shared_groups(members, "g", "item", 7, most=3)
+    shared = Counter(pair for items in groups.values() for pair in permutations(items, 2))
+    wanted = []
+    for item in range(70):
+        best = sorted((-n, b) for (a, b), n in shared.items() if a == item)[:3]
+        wanted += [(item, b, -n) for n, b in best]
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "explode" not in plan.lower()
+
+
 def test_report_is_read_in_order_of_its_months(spark, mid_dir):
     found = jobs.sort_by_period(spark, mid_dir)
     months = [r.report_period for r in found.select("report_period").collect()]
