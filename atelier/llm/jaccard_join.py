@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from atelier.llm.linking import link_groups, shared_postings
 from atelier.llm.text_arrays import LOWER_VALUES, list_array, map_batches, mix, range_hashes, text_slices, words
 from atelier.operators.components import Keep
+from atelier.sources.tables import release
 
 #: So many of the most frequent n-grams are put last in the order (8 bytes each, sent to every task).
 FREQUENT = 1 << 17
@@ -121,6 +122,8 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
             found = np.concatenate([found[~last], found[last]])
         return found[: _first(len(found), percent)] if len(found) else found
 
+    whole, sets = sets, keep(sets.drop("shingles"))
+    release(whole)
     columns = keep(shingle_sets(docs, size, leading).select("doc_id", "n_shingles", "shingles"))
     postings = keep(
         shared_postings(
@@ -130,17 +133,23 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
         )
     )
 
+    compared: list[DataFrame] = []
+
     def possible(shared: Column) -> Column:
         asked = F.ceil(F.col("total") * percent / (100 + percent) - 1e-6)
         return shared + F.floor(F.col("larger") * percent / 100 + 1) >= asked
 
     def verify(pairs: DataFrame) -> DataFrame:
+        # Whole sets take more room than all else, and those of the comparison before are done with.
+        while compared:
+            release(compared.pop())
         one, two = (columns.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_first")) for c in "ab")
         pairs = keep(
             pairs.join(one, "a").join(two, "b").where(possible(F.size(F.array_intersect("a_first", "b_first")))).select("a", "b")
         )
         ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         sets = keep(shingle_sets(docs.join(ids, "doc_id", "left_semi"), size).select("doc_id", "n_shingles", "shingles"))
+        compared.extend([pairs, sets])
         one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n"), F.col("shingles").alias("x"))
         two = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("m"), F.col("shingles").alias("y"))
         overlap = F.size(F.array_intersect("x", "y"))
@@ -160,7 +169,9 @@ def similar_documents(docs: DataFrame, keep: Keep, size: int = 5, percent: int =
     labelled = classes.join(labels, "id", "left").select(
         "n_shingles", "d1", "d2", F.coalesce("component", "id").alias("component_id")
     )
-    return sets.drop("shingles").join(labelled, ["n_shingles", "d1", "d2"], "left").select(
+    while compared:
+        release(compared.pop())
+    return sets.join(labelled, ["n_shingles", "d1", "d2"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 

@@ -62,3 +62,21 @@ def test_postings_are_not_copied_before_the_first_links(spark, keep):
     groups = {tuple(r) for r in linking.link_groups(postings, 80, verify, noted).collect()}
     assert groups == {(k, 0) for k in range(10)}
     assert not any({"key", "id"} <= columns for columns in written[: written.index("compared")])
+
+
+@pytest.mark.parametrize("slice_rows", [2_000_000, 3])
+def test_unlike_items_are_ruled_out_before_they_are_paired(spark, keep, monkeypatch, slice_rows):
+    monkeypatch.setattr(linking, "SLICE_ROWS", slice_rows)
+    # Of ten words two may be edited, which flips four bits at most: 0 and 1 are alike, 2 and 3 too.
+    bits = {0: 0, 1: 0b1111, 2: -1, 3: -2}
+    rows = [(key, k, 10, b) for key in range(5) for k, b in bits.items()]
+    postings = keep(spark.createDataFrame(rows, "key long, id long, size long, bits long"))
+    compared = []
+
+    def verify(pairs):
+        compared.extend((r.a, r.b) for r in pairs.collect())
+        return pairs.select("a", "b")
+
+    groups = {tuple(r) for r in linking.link_groups(postings, 80, verify, keep).collect()}
+    assert groups == {(0, 0), (1, 0), (2, 2), (3, 2)}
+    assert set(compared) == {(0, 1), (2, 3)}
