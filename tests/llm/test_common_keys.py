@@ -36,6 +36,25 @@ def test_word_pair_common_to_unlike_lines(spark, keep, monkeypatch, n):
     assert found == {k: {line for line in range(50) if line % 10 == 9} for k in range(n // 50)}
 
 
+def test_common_keys_are_split_slice_by_slice(spark, keep, monkeypatch):
+    monkeypatch.setattr(linking, "SLICE_ROWS", 10)
+    # Under each of six keys all items meet; only 2k and 2k + 1 have a token in common.
+    postings = keep(spark.range(40).selectExpr("explode(sequence(1L, 6L)) AS key", "id", "5L AS size"))
+    read = []
+
+    def tokens(ids):
+        found = ids.selectExpr("id", "id div 2 AS token", "1L AS want")
+        read.append(found)
+        return found
+
+    def verify(pairs):
+        return pairs.where("a div 2 = b div 2").select("a", "b")
+
+    groups = {tuple(r) for r in linking.link_groups(postings, 80, verify, keep, tokens, most=10).collect()}
+    assert groups == {(k, k // 2 * 2) for k in range(40)}
+    assert len(read) == 1
+
+
 def test_passage_common_to_unlike_documents(spark, keep, monkeypatch):
     monkeypatch.setattr(linking, "PAIRS", 1000)
     monkeypatch.setattr(jaccard_join, "FREQUENT", 0)
