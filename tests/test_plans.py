@@ -35,3 +35,11 @@ def test_report_scan_reads_only_needed_columns(spark, mid_dir, capsys):
     for line in plan.splitlines():
         if line.startswith("ReadSchema") and "product_price" in line:
             assert "product_description" not in line and "product_name" not in line
+
+
+def test_report_moves_its_lines_by_customer_only(spark, mid_dir, capsys):
+    plan = _plan(jobs.customer_report(spark, mid_dir), capsys)
+    moves = [line for line in plan.splitlines() if line.startswith("Arguments: hashpartitioning")]
+    assert moves
+    for line in moves:
+        assert line.startswith("Arguments: hashpartitioning(customer_id#") and "report_period" not in line

@@ -226,3 +226,11 @@ def test_refreshes_over_a_growing_warehouse_converge(spark, small_dir):
     assert _values(final) == _values(customer_report(wh))
     assert {(r.customer_id, r.report_period): r.id for r in final.collect()} == first_ids
     assert state.log.read().count() == 4
+
+
+def test_numbering_moves_keys_and_gives_repeated_months_their_own_ids(spark):
+    rows = [(c, f"2024-{m:02d}", f"name {c}") for c in range(20) for m in (1, 2)] + [(3, "2024-01", "name 3")]
+    table = spark.createDataFrame(rows, "customer_id long, report_period string, customer_name string")
+    numbered = R.number_report_rows(table, 100).collect()
+    assert sorted(r.id for r in numbered) == list(range(101, 142))
+    assert sorted((r.customer_id, r.report_period, r.customer_name) for r in numbered) == sorted(rows)
