@@ -9,7 +9,8 @@ leading craftsman over all months.
 Every part aggregates narrow ``sale_lines`` first and joins the results on
 their keys afterwards; customer attributes are joined last, once per row. The
 whole report groups its lines by customer once: months and joins then need no
-further shuffle.
+further shuffle. All narrow lines of one customer so meet in one task, which
+sorts them and spills to disk if they are many.
 """
 
 from __future__ import annotations

@@ -6,9 +6,7 @@ craftsman, customer or product is missing drop out of every report.
 Two shapes are offered. ``order_lines`` is the full line with customer
 attributes and all four load stamps. ``sale_lines`` is the narrow shape the
 aggregates need: it does not join the customer dimension at all, so wide
-customer attributes are never shuffled with lines and the hot customers'
-rows are aggregated (with map-side combining) before anything is keyed by
-customer. Aggregates over ``sale_lines`` are joined to ``d_customer`` once
+customer attributes are never shuffled with lines. Aggregates over ``sale_lines`` are joined to ``d_customer`` once
 per group, which drops the same orphan facts as a line-level inner join
 because ``customer_id`` is unique in ``d_customer``.
 """
